@@ -17,14 +17,23 @@ BAD_REQUEST = "bad_request"
 REASONS = ("empty", "invalid_utf8", "invalid_json", "not_array", "short_array", "bad_path")
 
 
-def message_fields(value: Column) -> dict[str, Column]:
-    """Expressions describing a raw message value (BINARY or STRING).
+def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_utf8`` (validity) and ``_parsed`` (VARIANT or null), computed once per row.
 
-    Returns ``reason`` (null when usable), ``request_id`` and ``path``.
+    The parse sits in its own projection so that the checks below reference it
+    instead of re-parsing the text in every branch.
     """
-    text = value.cast("string")
+    text = F.col(value_col).cast("string")
     valid_utf8 = F.call_function("is_valid_utf8", text)
-    parsed = F.when(valid_utf8, F.call_function("try_parse_json", text))
+    return messages.withColumn("_utf8", valid_utf8).withColumn(
+        "_parsed", F.when(F.col("_utf8"), F.call_function("try_parse_json", F.col(value_col).cast("string"))))
+
+
+def message_fields(value: Column, valid_utf8: Column, parsed: Column) -> dict[str, Column]:
+    """Expressions over a message value and its parse (see :func:`with_parsed`).
+
+    Returns ``reason`` (null when usable), ``request_id`` and ``path``.
+    """
     top_type = F.call_function("schema_of_variant", parsed)
     second = F.call_function("try_variant_get", parsed, F.lit("$[1]"))
     second_type = F.call_function("schema_of_variant", second)
@@ -37,37 +46,42 @@ def message_fields(value: Column) -> dict[str, Column]:
         .when(second.isNull(), F.lit("short_array"))
         .when(second_type != F.lit("STRING"), F.lit("bad_path"))
     )
-    usable = reason.isNull()
     # A JSON integer that fits 64 bits parses to BIGINT; anything else (text,
     # fractions, huge numbers) leaves the id null.
     request_id = F.when(
-        usable & (F.call_function("schema_of_variant", first) == F.lit("BIGINT")),
+        F.call_function("schema_of_variant", first) == F.lit("BIGINT"),
         F.call_function("try_variant_get", parsed, F.lit("$[0]"), F.lit("bigint")),
     )
-    path = F.when(usable, F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string")))
+    path = F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string"))
     return {"reason": reason, "request_id": request_id, "path": path}
 
 
+def _fields(messages: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
+    staged = with_parsed(messages.select(*{*keep, value_col}), value_col)
+    fields = message_fields(F.col(value_col), F.col("_utf8"), F.col("_parsed"))
+    out = staged.select(*[F.col(c) for c in keep], fields["reason"].alias("_reason"),
+                        fields["request_id"].alias("_id"), fields["path"].alias("_path"))
+    usable = F.col("_reason").isNull()
+    return out.select(*[F.col(c) for c in keep], "_reason",
+                      F.when(usable, F.col("_id")).alias("request_id"),
+                      F.when(usable, F.col("_path")).alias("path"))
+
+
 def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """One row per message: ``keep`` columns, request_id, path and error.
 
     Unusable messages keep their row with ``error = 'bad_request'`` and null id and path.
     """
-    fields = message_fields(F.col(value_col))
-    return messages.select(
-        *[F.col(c) for c in keep],
-        fields["request_id"].alias("request_id"),
-        fields["path"].alias("path"),
-        F.when(fields["reason"].isNotNull(), F.lit(BAD_REQUEST)).alias("error"),
-    )
+    fields = _fields(messages, value_col, keep)
+    return fields.select(*[F.col(c) for c in keep], "request_id", "path",
+                         F.when(F.col("_reason").isNotNull(), F.lit(BAD_REQUEST)).alias("error"))
 
 
 def quarantine_reasons(messages: DataFrame, value_col: str = "value",
                        keep: tuple[str, ...] = ("msg_offset", "msg_ts", "value")) -> DataFrame:
     """Rows of unusable messages with the first reason that applies."""
-    fields = message_fields(F.col(value_col))
-    return (messages.select(*[F.col(c) for c in keep], fields["reason"].alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    fields = _fields(messages, value_col, keep)
+    return fields.where(F.col("_reason").isNotNull()).select(*[F.col(c) for c in keep], F.col("_reason").alias("reason"))
 
 
 def usable_requests(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset", "msg_ts")) -> DataFrame:
