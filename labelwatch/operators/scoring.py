@@ -194,9 +194,15 @@ def _scorer(model: ShippedModel, content_col: str, keep: list[str], mode: str, c
     return run
 
 
+_OUTPUTS = {"probs": ("probs", "error"), "top1": ("prediction", "score", "error")}
+
+
 def _output_schema(df: DataFrame, content_col: str, mode: str) -> tuple[list[str], T.StructType]:
-    keep = [f.name for f in df.schema.fields if f.name != content_col]
-    fields = [f for f in df.schema.fields if f.name != content_col]
+    """Input columns pass through, except the payload and any column the scorer
+    writes (an incoming ``error`` is replaced by the scorer's own)."""
+    dropped = {content_col, *_OUTPUTS[mode]}
+    fields = [f for f in df.schema.fields if f.name not in dropped]
+    keep = [f.name for f in fields]
     if mode == "probs":
         fields += [T.StructField("probs", T.ArrayType(T.DoubleType())), T.StructField("error", T.StringType())]
     else:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelwatch.session import apply_recommended_conf
+from labelwatch.session import apply_recommended_conf, ship_package
 from labelwatch.tables import read_table
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     apply_recommended_conf(spark)
+    ship_package(spark)
     return read_table(spark, tables_dir, name)
