@@ -34,7 +34,10 @@ def register_loader(name: str, loader: Loader) -> None:
     _LOADERS[name] = loader
 
 
-def resolve_loader(name: str) -> Loader:
+def resolve_loader(name: str | Loader) -> Loader:
+    """A loader by registered name, ``"module:function"`` path, or the callable itself."""
+    if callable(name):
+        return name
     if name in _LOADERS:
         return _LOADERS[name]
     if ":" in name:
@@ -48,12 +51,13 @@ class ModelSpec:
     """Serialized model, its loader and the width of its input vectors."""
 
     payload: bytes = field(repr=False)
-    loader: str
+    loader: str | Loader
     input_dim: int = 64
 
     @property
     def digest(self) -> str:
-        return hashlib.sha256(self.loader.encode() + b"\0" + self.payload).hexdigest()
+        name = self.loader if isinstance(self.loader, str) else f"{self.loader.__module__}.{self.loader.__qualname__}"
+        return hashlib.sha256(name.encode() + b"\0" + self.payload).hexdigest()
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:

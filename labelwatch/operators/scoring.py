@@ -38,7 +38,7 @@ class ShippedModel:
     """A model broadcast to the executors, with a counter of worker-side loads."""
 
     payload: Broadcast
-    loader: str
+    loader: object
     digest: str
     input_dim: int
     loads: Accumulator

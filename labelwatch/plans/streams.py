@@ -17,12 +17,11 @@ from labelwatch.operators.numbering import number_rows
 from labelwatch.plans import load
 from labelwatch.session import new_work_dir
 from labelwatch.sinks import prediction_log
-from labelwatch.sinks.batches import read_committed
 from labelwatch.sinks.stats_store import StatsStore
 from labelwatch.sinks.topic import publish_json_requests, read_topic, write_topic
 from labelwatch.sources.files import visible_files
 from labelwatch.streaming import ingest, monitor
-from labelwatch.streaming.scoring import StreamInterrupted, read_batch_counts, run_scoring_stream
+from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
 
 # Intake cap: 150 messages per second over a 15-second trigger.
 MESSAGES_PER_BATCH = 2250
@@ -62,12 +61,12 @@ def _ledger(spark: SparkSession, tables_dir: str) -> str:
 
 def rate_limited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message with the micro-batch it was read in, at most 2,250 per batch."""
-    return read_committed(spark, f"{_ledger(spark, tables_dir)}/offsets").select("msg_offset", "batch_id")
+    return ingest.batch_offsets(spark, _ledger(spark, tables_dir))
 
 
 def batch_request_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages per micro-batch of the request stream, before decoding."""
-    return read_committed(spark, f"{_ledger(spark, tables_dir)}/counts").select("batch_id", "n_requests")
+    return ingest.batch_counts(spark, _ledger(spark, tables_dir))
 
 
 def request_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str, model: ModelSpec
     """Score the request topic in micro-batches; all-time totals per predicted label."""
     work, topic_dir, store, files = _scoring_setup(spark, tables_dir, "scoring")
     run_scoring_stream(spark, topic_dir, files, model or stand_in_model(), store,
-                       f"{work}/log", f"{work}/counts", f"{work}/checkpoint")
+                       f"{work}/log", f"{work}/checkpoint")
     return stats.with_confidence(store.totals())
 
 
@@ -126,7 +125,7 @@ def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: Model
     for _ in range(len(stops) + 1):
         try:
             run_scoring_stream(spark, topic_dir, files, model or stand_in_model(), store,
-                               f"{work}/log", f"{work}/counts", f"{work}/checkpoint", interrupt=interrupt)
+                               f"{work}/log", f"{work}/checkpoint", interrupt=interrupt)
             break
         except Exception as err:
             if "StreamInterrupted" not in str(err) and not isinstance(err, StreamInterrupted):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwatch.functions.messages import decode_requests
+from labelwatch.sinks.batches import read_committed
 from labelwatch.sinks.topic import stream_topic
 from labelwatch.streaming import with_trigger
 
@@ -29,23 +30,15 @@ def run_request_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkp
 
 def run_batch_ledger(spark: SparkSession, topic_dir: str, out_root: str, checkpoint: str,
                      max_segments_per_trigger: int = 1, available_now: bool = True):
-    """Record, per micro-batch, which messages it read and how many (before decoding).
+    """Record, per micro-batch, which messages it read (before any decoding).
 
-    Writes ``offsets/batch_id=<n>`` (``msg_offset, batch_id``) and ``counts/batch_id=<n>``
-    (``batch_id, n_requests``), replaced on replay.
+    Writes ``offsets/batch_id=<n>`` (``msg_offset, batch_id``), replaced on replay;
+    :func:`batch_counts` derives the raw message count of each micro-batch from it.
     """
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        offsets = batch_df.select("msg_offset", F.lit(batch_id).cast("bigint").alias("batch_id")).persist()
-        try:
-            n = offsets.count()
-            if n == 0:
-                return
-            offsets.write.mode("overwrite").parquet(f"{out_root}/offsets/batch_id={batch_id}")
-            spark.createDataFrame([(int(batch_id), int(n))], "batch_id bigint, n_requests bigint") \
-                .write.mode("overwrite").parquet(f"{out_root}/counts/batch_id={batch_id}")
-        finally:
-            offsets.unpersist()
+        offsets = batch_df.select("msg_offset", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        offsets.write.mode("overwrite").parquet(f"{out_root}/offsets/batch_id={batch_id}")
 
     stream = stream_topic(spark, topic_dir, max_segments_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -53,3 +46,13 @@ def run_batch_ledger(spark: SparkSession, topic_dir: str, out_root: str, checkpo
     if available_now:
         query.awaitTermination()
     return query
+
+
+def batch_offsets(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_committed(spark, f"{out_root}/offsets").select("msg_offset", "batch_id")
+
+
+def batch_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Raw messages per micro-batch that received data."""
+    return (batch_offsets(spark, out_root).groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("n_requests")).where(F.col("n_requests") > 0))

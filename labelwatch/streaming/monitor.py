@@ -87,7 +87,13 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
     if store is not None:
         store.bind(checkpoint)
 
+    # The running maximum carried between micro-batches: read from the newest
+    # committed state below the first key this run sees, then kept in memory.
+    carried_state: dict = {}
+
     def previous_max(key: int):
+        if carried_state.get("key") is not None and carried_state["key"] < key:
+            return carried_state["max"]
         states = [(k, f) for k, f in committed_folders(spark, f"{out_root}/state") if k < key]
         if not states:
             return None
@@ -96,7 +102,8 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
     def process(batch_df: DataFrame, batch_id: int) -> None:
         rows = distinct_log(batch_df).withColumn("ts_us", F.unix_micros("request_ts")).persist()
         try:
-            key = _batch_key(rows)
+            summary = rows.agg(F.max("batch_id").alias("key"), F.max("ts_us").alias("max_ts")).first()
+            key, new_max = summary["key"], summary["max_ts"]
             if key is None:
                 return
             if store is not None:
@@ -112,10 +119,10 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
             windows = label_totals(kept.withColumn("window_start", F.date_trunc("day", "request_ts")),
                                    group=("window_start",))
             windows.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/windows/batch_id={key}")
-            new_max = rows.select(F.max("ts_us")).first()[0]
             running = max(v for v in (carried, new_max) if v is not None)
             spark.createDataFrame([(int(running),)], "max_ts_us bigint").write.mode("overwrite").parquet(
                 f"{out_root}/state/batch_id={key}")
+            carried_state.update(key=key, max=running)
         finally:
             rows.unpersist()
 

@@ -2,13 +2,13 @@
 
 Per micro-batch (``foreachBatch``):
 
-1. count the raw messages (before decoding) and record the count under the batch id;
-2. decode the messages; unusable ones become ``bad_request`` rows;
-3. optionally spread the requests over ``rebalance`` tasks (a one-partition topic
+1. decode the messages; unusable ones become ``bad_request`` rows, so the batch's
+   log part keeps one row per raw message and :func:`batch_counts` counts them;
+2. optionally spread the requests over ``rebalance`` tasks (a one-partition topic
    otherwise scores in one task);
-4. score each distinct requested image once with the broadcast model (loaded once
+3. score each distinct requested image once with the broadcast model (loaded once
    per Python worker) and join the results back to the requests;
-5. write the batch's prediction-log part, then the batch's per-label totals to the
+4. write the batch's prediction-log part, then the batch's per-label totals to the
    statistics store, both keyed by batch id, so a replay overwrites.
 
 The source offsets are checkpointed; a restarted query resumes after the last
@@ -40,7 +40,7 @@ class StreamInterrupted(RuntimeError):
 
 
 def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame, model: ModelSpec,
-                       store: StatsStore, log_root: str, counts_root: str, checkpoint: str,
+                       store: StatsStore, log_root: str, checkpoint: str,
                        max_segments_per_trigger: int = 1, rebalance: int | None = None,
                        available_now: bool = True,
                        interrupt: Callable[[int, str], bool] | None = None):
@@ -62,11 +62,6 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame, mo
         # back all read the persisted rows.
         batch = decoded.persist()
         try:
-            n = batch.count()
-            if n == 0:
-                return
-            spark.createDataFrame([(int(batch_id), int(n))], "batch_id bigint, n_requests bigint") \
-                .write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
             decoded = batch
             scored = score_requests(decoded, corpus, shipped).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             prediction_log.write_batch(log_root, batch_id, scored)
@@ -87,5 +82,7 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame, mo
     return query
 
 
-def read_batch_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    return read_committed(spark, counts_root).select("batch_id", "n_requests")
+def batch_counts(spark: SparkSession, log_root: str) -> DataFrame:
+    """Raw messages per micro-batch: the log keeps one row per message, bad ones included."""
+    return (read_committed(spark, log_root).groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("n_requests")))
