@@ -251,14 +251,19 @@ def request_rate_anomalies(log: DataFrame, lookback: int = 60, k_sd: float = 3.0
     w = Window.partitionBy("blk").orderBy("idx").rowsBetween(-lookback, -1)
     stats = staged.select(
         "minute", "idx", "own", "n",
-        F.avg("n").over(w).alias("baseline_mean"),
-        F.stddev_pop("n").over(w).alias("baseline_sd"),
+        F.sum("n").over(w).alias("s"),
+        F.sum(F.col("n") * F.col("n")).over(w).alias("q"),
     ).where(F.col("own") & (F.col("idx") >= lookback))
-    dev = F.col("n") - F.col("baseline_mean")
-    flagged = ((F.col("baseline_sd") > 0) & (F.abs(dev) > k_sd * F.col("baseline_sd"))) | (
-        (F.col("baseline_sd") == 0) & (dev != 0))
+    # |n - mean| > k sd, decided exactly on integers: with s and q the sums of the
+    # counts and of their squares over the lookback, it is
+    # (L n - s)^2 > k^2 (L q - s^2); when the spread is 0 it reduces to n != mean.
+    dev = F.col("n") * lookback - F.col("s")
+    spread = F.col("q") * lookback - F.col("s") * F.col("s")
+    flagged = (dev * dev) > F.lit(k_sd * k_sd) * spread
+    mean = F.col("s") / lookback
+    sd = F.sqrt(F.greatest(F.lit(0.0), F.col("q") / lookback - mean * mean))
     return stats.where(flagged).select(
-        "minute", F.col("n").cast("bigint").alias("n_rows"), "baseline_mean", "baseline_sd",
+        "minute", F.col("n").cast("bigint").alias("n_rows"), mean.alias("baseline_mean"), sd.alias("baseline_sd"),
         F.when(dev > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"))
 
 

@@ -4,8 +4,10 @@ span AS (SELECT min(minute) AS lo, max(minute) AS hi FROM counts),
 series AS (SELECT g.minute, coalesce(c.n, 0) AS n
            FROM span, generate_series(span.lo, span.hi, INTERVAL 1 MINUTE) g(minute) LEFT JOIN counts c USING (minute)),
 w AS (SELECT minute, n,
-             avg(n) OVER win AS baseline_mean, stddev_pop(n) OVER win AS baseline_sd, count(*) OVER win AS k
+             avg(n) OVER win AS baseline_mean, stddev_pop(n) OVER win AS baseline_sd, count(*) OVER win AS k,
+             sum(n) OVER win AS s, sum(n * n) OVER win AS q
       FROM series WINDOW win AS (ORDER BY minute ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
 SELECT minute, n AS n_rows, baseline_mean, baseline_sd, CASE WHEN n > baseline_mean THEN 'high' ELSE 'low' END AS direction
 FROM w
-WHERE k = 60 AND ((baseline_sd > 0 AND abs(n - baseline_mean) > 3 * baseline_sd) OR (baseline_sd = 0 AND n <> baseline_mean))
+-- |n - mean| > 3 sd in exact integer form: (60 n - s)^2 > 9 (60 q - s^2)
+WHERE k = 60 AND (60 * n - s) * (60 * n - s) > 9 * (60 * q - s * s)
