@@ -74,7 +74,9 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame, mo
         finally:
             batch.unpersist()
 
-    stream = stream_topic(spark, topic_dir, max_segments_per_trigger)
+    # Raw messages per micro-batch, reported in the query's progress (observedMetrics).
+    stream = stream_topic(spark, topic_dir, max_segments_per_trigger).observe(
+        "raw_messages", F.count(F.lit(1)).alias("n_requests"))
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     query = with_trigger(writer, available_now).start()
     if available_now:

@@ -68,3 +68,23 @@ def test_keyed_log_replay_is_idempotent(spark, data_dir, work_dir):
     first = sorted(tuple(r) for r in prediction_log.read_keyed(spark, f"{work_dir}/log").collect())
     prediction_log.write_batch(f"{work_dir}/log", 5, rows)
     assert sorted(tuple(r) for r in prediction_log.read_keyed(spark, f"{work_dir}/log").collect()) == first
+
+
+def test_progress_recorder_feeds_the_throughput_report(spark, data_dir, work_dir):
+    from labelwatch.operators.monitoring import throughput_report
+    from labelwatch.streaming.progress import ProgressRecorder
+
+    recorder = ProgressRecorder()
+    spark.streams.addListener(recorder)
+    try:
+        write_topic(load(spark, f"{data_dir}/sf0.001", "request_messages"), f"{work_dir}/topic", 150)
+        query = ingest.run_batch_ledger(spark, f"{work_dir}/topic", f"{work_dir}/ledger", f"{work_dir}/ckpt")
+        assert recorder.wait_for(len(query.recentProgress))
+    finally:
+        spark.streams.removeListener(recorder)
+    progress = recorder.to_dataframe(spark)
+    report = throughput_report(progress).collect()
+    counts = {r.batch_id: r.n_requests for r in ingest.batch_counts(spark, f"{work_dir}/ledger").collect()}
+    data_batches = {r.batch_id: r.n_rows for r in report if r.n_rows}
+    assert data_batches == counts
+    assert all(r.duration_ms is not None and r.duration_ms >= 0 for r in report)
