@@ -122,3 +122,20 @@ def test_linear_model_with_bias(spark):
     z = w @ v.astype(np.float64) + b
     p = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
     assert got.prediction == str(int(np.argmax(p))) and got.score == pytest.approx(100 * p.max())
+
+
+def test_onnx_loader_scores_like_the_linear_model(spark):
+    from tests.onnx_graph import matmul_softmax_model
+
+    weights = stand_in_weights()
+    onnx_model = ship_model(spark, ModelSpec(matmul_softmax_model(weights), "onnx"))
+    linear_model = ship_model(spark, stand_in_model())
+    vecs = [rng.normal(size=64).astype("<f4") for _ in range(50)] + [np.zeros(64, "<f4")]
+    df = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vecs)], "k int, content binary")
+    onnx_rows = {r.k: (r.prediction, r.score) for r in score_top1(df, onnx_model).collect()}
+    linear_rows = {r.k: (r.prediction, r.score) for r in score_top1(df, linear_model).collect()}
+    for k, (pred, score) in linear_rows.items():
+        if k == 50:  # all classes tie; float32 rounding may pick another top class
+            continue
+        assert onnx_rows[k][0] == pred
+        assert onnx_rows[k][1] == pytest.approx(score, rel=1e-4)
