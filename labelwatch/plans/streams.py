@@ -36,9 +36,14 @@ def _stage_topic(spark: SparkSession, tables_dir: str, work: str) -> str:
     return topic_dir
 
 
+# Rows per file when an existing prediction log is replayed as a stream.
+LOG_ROWS_PER_SEGMENT = 5000
+
+
 def _stage_log(spark: SparkSession, tables_dir: str, work: str) -> str:
     log_dir = f"{work}/log-source"
-    prediction_log.write_log_segments(load(spark, tables_dir, "prediction_history"), log_dir)
+    prediction_log.write_log_segments(load(spark, tables_dir, "prediction_history"), log_dir,
+                                      rows_per_segment=LOG_ROWS_PER_SEGMENT)
     return log_dir
 
 

@@ -4,10 +4,9 @@
 overwrites its rows. The keyed view (one row per request id, the latest batch
 winning) is computed when reading, with partial aggregation per request id.
 
-``write_log_segments`` lays an existing log out as a stream source: segments of
-whole batches (``segment = batch_id div batches_per_segment``) stamped in batch
-order, so a file-stream reader replays the log in batch-id order and every batch
-falls entirely inside one micro-batch.
+``write_log_segments`` lays an existing log out as a stream source: files of whole,
+consecutive batches stamped in batch order, so a file-stream reader replays the log
+in batch-id order and every batch falls entirely inside one micro-batch.
 """
 
 from __future__ import annotations
@@ -17,11 +16,9 @@ from pyspark.sql import functions as F
 
 from labelwatch.operators.monitoring import prediction_log_latest
 from labelwatch.sinks.batches import read_committed
-from labelwatch.sinks.topic import write_segments
+from labelwatch.sinks.topic import stamp_files_in_order
 from labelwatch.tables import PREDICTION_HISTORY
 
-# One day of 15-second micro-batches.
-BATCHES_PER_DAY = 5760
 
 
 def write_batch(log_root: str, batch_key: int, rows: DataFrame) -> None:
@@ -39,10 +36,20 @@ def read_keyed(spark: SparkSession, log_root: str) -> DataFrame:
     return prediction_log_latest(read_log(spark, log_root))
 
 
-def write_log_segments(log: DataFrame, folder: str, batches_per_segment: int = BATCHES_PER_DAY) -> None:
-    rows = log.select(*PREDICTION_HISTORY.fieldNames(),
-                      F.floor(F.col("batch_id") / batches_per_segment).cast("bigint").alias("segment"))
-    write_segments(rows, folder, "batch_id")
+def write_log_segments(log: DataFrame, folder: str, rows_per_segment: int = 200_000) -> None:
+    """Lay a log out as a stream source: files of whole, consecutive batches, in order.
+
+    Rows are range-partitioned by batch id (every row of a batch lands in the same
+    task, each task holds a contiguous run of batch ids) into about
+    ``rows / rows_per_segment`` files written in parallel, and the files are stamped
+    in batch order.
+    """
+    spark = log.sparkSession
+    total = log.count()
+    n = max(1, -(-total // rows_per_segment))
+    rows = log.select(*PREDICTION_HISTORY.fieldNames())
+    rows.repartitionByRange(n, "batch_id").sortWithinPartitions("batch_id").write.mode("errorifexists").parquet(folder)
+    stamp_files_in_order(spark, folder, "batch_id")
 
 
 def stream_log(spark: SparkSession, folder: str, max_segments_per_trigger: int = 1) -> DataFrame:

@@ -59,6 +59,21 @@ def write_segments(rows: DataFrame, folder: str, order_col: str) -> None:
     stamp_segments(rows.sparkSession, folder)
 
 
+def stamp_files_in_order(spark: SparkSession, folder: str, order_col: str) -> None:
+    """Stamp the data files of ``folder`` with increasing modification times in the
+    order of the smallest ``order_col`` value each holds.
+
+    One small row per file is computed by a Spark job and brought to the driver, which
+    only sets file times.
+    """
+    firsts = (spark.read.parquet(folder)
+              .groupBy(F.input_file_name().alias("file")).agg(F.min(order_col).alias("first"))
+              .orderBy("first").collect())
+    base = int(time.time() * 1000) - 1000 * (len(firsts) + 1)
+    for i, row in enumerate(firsts):
+        fs.set_modification_time(spark, row["file"], base + 1000 * i)
+
+
 def stamp_segments(spark: SparkSession, folder: str) -> None:
     """Give segment files increasing modification times in segment order."""
     files = fs.glob(spark, f"{folder.rstrip('/')}/segment=*/*.parquet")

@@ -25,7 +25,7 @@ def _batch_key(rows: DataFrame) -> int | None:
 
 def run_monitor_stream(spark: SparkSession, log_source: str, store: StatsStore, checkpoint: str,
                        windows_root: str | None = None, keyed_log_root: str | None = None,
-                       max_segments_per_trigger: int = 7, available_now: bool = True):
+                       max_segments_per_trigger: int = 4, available_now: bool = True):
     """Keep all-time per-label totals (and optionally daily windows and the keyed log).
 
     Each micro-batch writes its per-label totals to the store under its key, its
@@ -40,7 +40,7 @@ def run_monitor_stream(spark: SparkSession, log_source: str, store: StatsStore,
             key = _batch_key(rows)
             if key is None:
                 return
-            store.write_delta(key, label_totals(rows))
+            store.write_delta(key, label_totals(rows, group=("batch_id",)))
             if windows_root:
                 daily = label_totals(rows.withColumn("window_start", F.date_trunc("day", "request_ts")),
                                      group=("window_start",))
@@ -74,7 +74,7 @@ WATERMARK_DELAY_US = 3600 * 1_000_000
 
 def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str, checkpoint: str,
                             store: StatsStore | None = None, delay_us: int = WATERMARK_DELAY_US,
-                            max_segments_per_trigger: int = 7, available_now: bool = True):
+                            max_segments_per_trigger: int = 4, available_now: bool = True):
     """Daily per-label totals by request time, dropping rows behind the watermark.
 
     The watermark of log batch ``b`` is the greatest request time of all earlier log
@@ -107,7 +107,7 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
             if key is None:
                 return
             if store is not None:
-                store.write_delta(key, label_totals(rows))
+                store.write_delta(key, label_totals(rows, group=("batch_id",)))
             carried = previous_max(key)
             per_batch = rows.groupBy("batch_id").agg(F.max("ts_us").alias("batch_max"))
             # One row per log batch of this micro-batch.

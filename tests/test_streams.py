@@ -41,7 +41,7 @@ def test_stream_totals_equal_batch_and_survive_restarts(spark, data_dir):
 def test_monitor_totals_do_not_depend_on_batch_sizes(spark, data_dir, work_dir, per_trigger):
     tables = f"{data_dir}/odd"
     log = load(spark, tables, "prediction_history")
-    prediction_log.write_log_segments(log, f"{work_dir}/log", batches_per_segment=20000)
+    prediction_log.write_log_segments(log, f"{work_dir}/log", rows_per_segment=1500)
     store = StatsStore(spark, f"{work_dir}/store").init()
     monitor.run_monitor_stream(spark, f"{work_dir}/log", store, f"{work_dir}/ckpt",
                                max_segments_per_trigger=per_trigger)
@@ -51,7 +51,7 @@ def test_monitor_totals_do_not_depend_on_batch_sizes(spark, data_dir, work_dir,
 def test_watermark_windows_do_not_depend_on_batch_sizes(spark, data_dir, work_dir):
     tables = f"{data_dir}/sf0.001"
     log = load(spark, tables, "prediction_history")
-    prediction_log.write_log_segments(log, f"{work_dir}/log", batches_per_segment=20000)
+    prediction_log.write_log_segments(log, f"{work_dir}/log", rows_per_segment=150)
     results = []
     for per_trigger in (1, 5):
         out = f"{work_dir}/out-{per_trigger}"
