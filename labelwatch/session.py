@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -55,24 +57,41 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the ``labelwatch`` package importable on executors, once per session.
-
-    Python workers started from another working directory or on other hosts would
-    not find the package otherwise; the zip travels with ``addPyFile``.
-    """
-    key = spark.sparkContext.applicationId
-    if key in _SHIPPED:
-        return
+def _package_zip() -> bytes:
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="labelwatch-code-"), "labelwatch.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             if "__pycache__" in root:
                 continue
-            for name in files:
+            for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(zip_path)
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``labelwatch`` package importable on executors, once per session.
+
+    Python workers on other hosts would not find the package otherwise. The zip is
+    written next to the driver on a local master, and to the shared checkpoint
+    folder on a cluster, then handed to ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    data = _package_zip()
+    name = f"labelwatch-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    if sc.master.startswith("local"):
+        path = os.path.join(tempfile.mkdtemp(prefix="labelwatch-code-"), name)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    else:
+        from labelwatch.sinks import fs
+
+        path = f"{checkpoint_root(spark).rstrip('/')}/code/{name}"
+        fs.write_bytes(spark, path, data)
+    sc.addPyFile(path)
     _SHIPPED.add(key)

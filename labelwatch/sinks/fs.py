@@ -29,16 +29,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create or replace a small file."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     if not exists(spark, path):
         return None
