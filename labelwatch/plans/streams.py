@@ -37,7 +37,7 @@ def _stage_topic(spark: SparkSession, tables_dir: str, work: str) -> str:
 
 
 # Rows per file when an existing prediction log is replayed as a stream.
-LOG_ROWS_PER_SEGMENT = 5000
+LOG_ROWS_PER_SEGMENT = 20000
 
 
 def _stage_log(spark: SparkSession, tables_dir: str, work: str) -> str:

@@ -39,7 +39,7 @@ class StreamInterrupted(RuntimeError):
     """Raised by an ``interrupt`` hook to stop the stream at a chosen point."""
 
 
-def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame, model: ModelSpec,
+def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | None, model: ModelSpec,
                        store: StatsStore, log_root: str, checkpoint: str,
                        max_segments_per_trigger: int = 1, rebalance: int | None = None,
                        available_now: bool = True,
@@ -52,7 +52,9 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame, mo
     """
     store.bind(checkpoint)
     shipped = ship_model(spark, model)
-    corpus = files.select("path", "content")
+    # A corpus table is joined per micro-batch; with ``files=None`` each micro-batch
+    # reads only its requested files by path, so the corpus is never scanned.
+    corpus = files.select("path", "content") if files is not None else None
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         decoded = decode_requests(batch_df, keep=("msg_offset", "msg_ts"))

@@ -139,3 +139,32 @@ def test_onnx_loader_scores_like_the_linear_model(spark):
             continue
         assert onnx_rows[k][0] == pred
         assert onnx_rows[k][1] == pytest.approx(score, rel=1e-4)
+
+
+def test_reading_files_by_path_scores_like_the_corpus_table(spark, work_dir):
+    import os
+
+    from labelwatch.functions.messages import decode_requests, encode_request
+    from labelwatch.operators.pipeline import score_requests
+
+    model = ship_model(spark, stand_in_model())
+    data = payloads()
+    paths = []
+    for i, content in enumerate(data):
+        path = os.path.join(work_dir, f"dir {i % 3}", f"img_{i}.bin")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        if content is not None:
+            with open(path, "wb") as fh:
+                fh.write(content)
+            paths.append((path, content))
+    missing = os.path.join(work_dir, "missing.bin")
+    requested = [p for p, _ in paths] * 2 + [missing]
+    msgs = spark.createDataFrame([(i, i + 1, p) for i, p in enumerate(requested)],
+                                 "msg_offset bigint, request_id bigint, path string")
+    messages = msgs.select("msg_offset", encode_request(F.col("request_id"), F.col("path")).cast("binary").alias("value"))
+    decoded = decode_requests(messages)
+    table = spark.createDataFrame(paths, "path string, content binary")
+    from_table = sorted(tuple(r) for r in score_requests(decoded, table, model).collect())
+    from_files = sorted(tuple(r) for r in score_requests(decoded, None, model).collect())
+    assert from_files == from_table
+    assert any(r[3] == "Cant read the image." for r in from_files)
