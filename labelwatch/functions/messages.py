@@ -57,7 +57,8 @@ def message_fields(value: Column, valid_utf8: Column, parsed: Column) -> dict[st
 
 
 def _fields(messages: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
-    staged = with_parsed(messages.select(*{*keep, value_col}), value_col)
+    columns = list(dict.fromkeys([*keep, value_col]))
+    staged = with_parsed(messages.select(*columns), value_col)
     fields = message_fields(F.col(value_col), F.col("_utf8"), F.col("_parsed"))
     out = staged.select(*[F.col(c) for c in keep], fields["reason"].alias("_reason"),
                         fields["request_id"].alias("_id"), fields["path"].alias("_path"))

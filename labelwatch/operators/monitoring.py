@@ -211,7 +211,7 @@ def confidence_cusum_alarm(log: DataFrame, baseline: tuple[str, str], slack: flo
     ``S_d = max(0, S_{d-1} + mu - m_d - slack)`` equals ``C_d - min(0, min_{k<=d} C_k)``
     with ``C`` the running sum of ``mu - m_d - slack``, so it is two running windows
     per label (one row per label and day) instead of a sequential loop.
-    ``baseline`` is the inclusive ``(first_day, last_day)`` of the reference period.
+    ``baseline`` is the inclusive ``(first_day, last_day)`` of the baseline period.
     """
     rows = class_predictions(log).select("prediction", day_of(F.col("request_ts")).alias("day"), "score")
     lo, hi = (F.lit(v).cast("date") for v in baseline)

@@ -1,4 +1,4 @@
-"""Reference SQL: what each job returns, stated in plain SQL over the raw tables.
+"""Expected-result SQL: what each job returns, stated in plain SQL over the raw tables.
 
 Each ``<job>.sql`` reads the tables as views named after them and is an
 independent statement of the job's result, used by the test suite to check the
@@ -12,7 +12,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 

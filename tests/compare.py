@@ -44,6 +44,6 @@ def normalized(rows) -> list:
 
 def assert_same_rows(spark_rows, duck_rows):
     a, b = normalized(spark_rows), normalized(duck_rows)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
