@@ -88,3 +88,37 @@ def test_progress_recorder_feeds_the_throughput_report(spark, data_dir, work_dir
     data_batches = {r.batch_id: r.n_rows for r in report if r.n_rows}
     assert data_batches == counts
     assert all(r.duration_ms is not None and r.duration_ms >= 0 for r in report)
+
+
+def test_stream_reading_files_from_storage_equals_corpus_table(spark, work_dir):
+    import os
+
+    import numpy as np
+
+    from labelwatch.functions.messages import encode_request
+    from labelwatch.operators.models import stand_in_model
+    from labelwatch.streaming.scoring import run_scoring_stream
+
+    rng = np.random.default_rng(11)
+    files = []
+    for i in range(40):
+        path = os.path.join(work_dir, "images", f"set_{i % 4}", f"img {i}.bin")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        content = rng.normal(size=64).astype("<f4").tobytes() if i % 10 else b"\x00\x01\x02"
+        with open(path, "wb") as fh:
+            fh.write(content)
+        files.append((path, content))
+    requested = [p for p, _ in files] * 3 + [os.path.join(work_dir, "images", "gone.bin")]
+    msgs = spark.createDataFrame([(i, i + 1, p) for i, p in enumerate(requested)],
+                                 "msg_offset bigint, request_id bigint, path string")
+    messages = msgs.select("msg_offset", F.current_timestamp().alias("msg_ts"),
+                           encode_request(F.col("request_id"), F.col("path")).cast("binary").alias("value"))
+    write_topic(messages, f"{work_dir}/topic", 50)
+    totals = []
+    for name, corpus in (("table", spark.createDataFrame(files, "path string, content binary")), ("storage", None)):
+        store = StatsStore(spark, f"{work_dir}/store-{name}").init()
+        run_scoring_stream(spark, f"{work_dir}/topic", corpus, stand_in_model(), store,
+                           f"{work_dir}/log-{name}", f"{work_dir}/ckpt-{name}")
+        totals.append(_sorted(store.totals()))
+    assert totals[0] == totals[1]
+    assert sum(c for _, c, _ in totals[0]) == len(requested)
