@@ -141,3 +141,32 @@ def closed_windows(spark: SparkSession, out_root: str, delay_us: int = WATERMARK
     final = read_committed(spark, f"{out_root}/state").select(F.max("max_ts_us")).scalar() - F.lit(delay_us)
     end_us = F.unix_micros(F.col("window_start") + F.expr(f"INTERVAL {width}"))
     return windows.where(end_us <= final).select("window_start", "prediction", "count", "acc_score")
+
+
+# Spark-native event-time windows ---------------------------------------------------
+
+def run_daily_windows_stream(spark: SparkSession, log_source: str, out_dir: str, checkpoint: str,
+                             delay: str = "1 hour", width: str = "1 day",
+                             max_segments_per_trigger: int = 4, available_now: bool = True):
+    """Per-label totals in event-time windows of ``request_ts`` with Spark's watermark.
+
+    Exact duplicate rows (a batch written twice) are dropped within the watermark
+    delay, windows are kept in the state store until the watermark passes their end,
+    and each closed window is appended once to ``out_dir`` (a Parquet sink whose commit
+    log makes replays exactly-once). Rows behind the watermark are left out of the
+    windows; the all-time totals kept by :func:`run_monitor_stream` still count them.
+    State stays bounded by the windows still open.
+    """
+    stream = prediction_log.stream_log(spark, log_source, max_segments_per_trigger)
+    windows = (stream.withWatermark("request_ts", delay)
+               .dropDuplicatesWithinWatermark()
+               .groupBy(F.window("request_ts", width).alias("w"), "prediction")
+               .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("acc_score"))
+               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "prediction", "count", "acc_score"))
+    writer = (windows.writeStream.format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    query = with_trigger(writer, available_now).start()
+    if available_now:
+        query.awaitTermination()
+    return query

@@ -122,3 +122,32 @@ def test_stream_reading_files_from_storage_equals_corpus_table(spark, work_dir):
         totals.append(_sorted(store.totals()))
     assert totals[0] == totals[1]
     assert sum(c for _, c, _ in totals[0]) == len(requested)
+
+
+def test_native_watermark_windows_match_batch_totals_without_late_rows(spark, work_dir):
+    import datetime
+
+    from labelwatch.streaming.monitor import run_daily_windows_stream
+
+    # Made-up log: request times only move forward, and batch 7 is written twice.
+    start = datetime.datetime(2026, 3, 2)
+    rows = []
+    for b in range(40):
+        for k in range(5):
+            ts = start + datetime.timedelta(hours=2 * b, minutes=k)
+            rows.append((b * 10 + k, b, ts, ts + datetime.timedelta(seconds=9), str(k % 3), 40.0 + k, f"/i/{k}"))
+    rows += [r for r in rows if r[1] == 7]
+    log = spark.createDataFrame(rows, "request_id bigint, batch_id bigint, request_ts timestamp, "
+                                      "scored_ts timestamp, prediction string, score double, path string")
+    prediction_log.write_log_segments(log, f"{work_dir}/log", rows_per_segment=30)
+    run_daily_windows_stream(spark, f"{work_dir}/log", f"{work_dir}/windows", f"{work_dir}/ckpt")
+    got = sorted((r.window_start, r.prediction, r["count"], r.acc_score)
+                 for r in spark.read.parquet(f"{work_dir}/windows").collect())
+    final_watermark = max(r[2] for r in rows) - datetime.timedelta(hours=1)
+    expected = {}
+    for r in set(rows):
+        day = datetime.datetime(r[2].year, r[2].month, r[2].day)
+        if day + datetime.timedelta(days=1) <= final_watermark:
+            c, s = expected.get((day, r[4]), (0, 0.0))
+            expected[(day, r[4])] = (c + 1, s + r[5])
+    assert got == sorted((d, p, c, s) for (d, p), (c, s) in expected.items())
