@@ -120,3 +120,41 @@ def publish_json_requests(requests: DataFrame, topic_dir: str, topic: str, segme
         F.col("value").cast("binary").alias("value"),
     )
     write_topic(messages, topic_dir, segment_rows)
+
+
+# A real broker -----------------------------------------------------------------------
+# The same jobs run against Kafka with Spark's connector (spark-sql-kafka on the
+# classpath). These return the topic-folder columns, so everything downstream is
+# unchanged. They cannot run without the connector and a broker.
+
+def _kafka_columns(df: DataFrame) -> DataFrame:
+    return df.select(
+        F.col("topic"), F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("msg_ts"), F.col("key"), F.col("value"))
+
+
+def stream_kafka(spark: SparkSession, brokers: str, topic: str, max_offsets_per_trigger: int | None = 2250,
+                 starting_offsets: str = "earliest") -> DataFrame:
+    """Subscribe to a Kafka topic; at most ``max_offsets_per_trigger`` messages per batch.
+
+    Offsets are tracked in the query's checkpoint; ``starting_offsets`` applies only
+    to a query without one.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return _kafka_columns(reader.load())
+
+
+def read_kafka(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
+    """The topic from its earliest to its latest offset, as a bounded table."""
+    return _kafka_columns(
+        spark.read.format("kafka").option("kafka.bootstrap.servers", brokers).option("subscribe", topic)
+        .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
+
+
+def publish_kafka(requests: DataFrame, brokers: str, topic: str) -> None:
+    """Publish ``value`` rows as unkeyed messages."""
+    (requests.select(F.col("value").cast("binary").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
