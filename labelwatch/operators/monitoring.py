@@ -109,7 +109,7 @@ def label_confidence_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFra
                       F.col("q")[2].alias("p90"))
 
 
-def approx_distinct_images(log: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_images(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and an HyperLogLog++ estimate of distinct image paths per scoring day."""
     return log.groupBy(day_of(F.col("scored_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),

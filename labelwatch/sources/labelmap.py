@@ -70,32 +70,33 @@ def _entries(classified: DataFrame) -> DataFrame:
 
 
 def validate_label_map(lines: DataFrame) -> DataFrame:
-    """One row of checks: entries parsed, ids unique and complete, names unique."""
+    """One row of checks: entries parsed, ids unique and complete, names unique.
+
+    Every id lies at or below the greatest id, so the ids in ``[1, max_id]`` are the
+    ids of at least 1 and the whole check is one aggregation over the entries (plus
+    a count of the lines outside any entry).
+    """
     classified = classify_lines(lines)
     entries = _entries(classified)
-    ids = entries.where(F.col("class_id").isNotNull())
-    id_stats = ids.agg(
-        F.count(F.lit(1)).alias("n_with_id"),
+    n_other = (classified.where(F.col("entry_id").isNull() & (F.col("text") != ""))
+               .select(F.count(F.lit(1))).scalar())
+    stats = entries.agg(
+        F.count(F.lit(1)).alias("n_entries"),
         F.count_distinct("class_id").alias("n_distinct_ids"),
         F.min("class_id").alias("min_id"),
         F.max("class_id").alias("max_id"),
+        F.count_distinct(F.when(F.col("class_id") >= 1, F.col("class_id"))).alias("n_positive_ids"),
+        F.count_distinct("label_name").alias("n_distinct_names"),
     )
-    in_range = ids.where(F.col("class_id") >= 1).select("class_id").distinct()
-    max_id = ids.select(F.max("class_id")).scalar()
-    n_in_range = in_range.where(F.col("class_id") <= max_id).select(F.count(F.lit(1))).scalar()
-    n_entries = entries.select(F.count(F.lit(1))).scalar()
-    n_names = entries.select(F.count_distinct("label_name")).scalar()
-    n_other = (classified.where(F.col("entry_id").isNull() & (F.col("text") != ""))
-               .select(F.count(F.lit(1))).scalar())
-    return id_stats.select(
-        n_entries.cast("bigint").alias("n_entries"),
+    return stats.select(
+        F.col("n_entries").cast("bigint"),
         F.col("n_distinct_ids").cast("bigint"),
         F.col("min_id").cast("int"),
         F.col("max_id").cast("int"),
-        F.greatest(F.lit(0), F.coalesce(F.col("max_id"), F.lit(0)) - F.coalesce(n_in_range, F.lit(0)))
+        F.greatest(F.lit(0), F.coalesce(F.col("max_id"), F.lit(0)) - F.col("n_positive_ids"))
         .cast("bigint").alias("n_missing_ids"),
-        (n_entries - F.col("n_distinct_ids")).cast("bigint").alias("n_duplicate_ids"),
-        n_names.cast("bigint").alias("n_distinct_names"),
+        (F.col("n_entries") - F.col("n_distinct_ids")).cast("bigint").alias("n_duplicate_ids"),
+        F.col("n_distinct_names").cast("bigint"),
         n_other.cast("bigint").alias("n_other_lines"),
     )
 
