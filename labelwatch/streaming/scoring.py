@@ -69,7 +69,9 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | N
             prediction_log.write_batch(log_root, batch_id, scored)
             if interrupt and interrupt(batch_id, "log"):
                 raise StreamInterrupted(f"stopped after the log write of batch {batch_id}")
-            logged = spark.read.parquet(f"{log_root}/batch_id={batch_id}")
+            # The part's schema is the scored plan's, so reading it back starts no
+            # schema-inference job.
+            logged = spark.read.schema(scored.schema).parquet(f"{log_root}/batch_id={batch_id}")
             store.write_delta(batch_id, label_totals(logged))
             if interrupt and interrupt(batch_id, "store"):
                 raise StreamInterrupted(f"stopped after batch {batch_id}")
