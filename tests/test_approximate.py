@@ -22,9 +22,9 @@ def _rank_ok(values, q, returned, tolerance=0.01):
     return any(abs(r - target) <= tolerance * n for r in (first, last)) or first <= target <= last
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(data_dir, request):
+    return f"{data_dir}/{request.param}"
 
 
 def test_distinct_images_within_five_percent(spark, tables):
