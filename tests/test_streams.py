@@ -15,8 +15,9 @@ def _sorted(df):
     return sorted((r.prediction, r["count"], round(r.acc_score, 6)) for r in df.collect())
 
 
-def test_rate_limit_laws(spark, data_dir, work_dir):
-    tables = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rate_limit_laws(spark, data_dir, work_dir, scale):
+    tables = f"{data_dir}/{scale}"
     messages = load(spark, tables, "request_messages")
     write_topic(messages, f"{work_dir}/topic", 100)
     ingest.run_batch_ledger(spark, f"{work_dir}/topic", f"{work_dir}/ledger", f"{work_dir}/ckpt")
