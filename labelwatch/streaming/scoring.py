@@ -9,7 +9,8 @@ Per micro-batch (``foreachBatch``):
 3. score each distinct requested image once with the broadcast model (loaded once
    per Python worker) and join the results back to the requests;
 4. write the batch's prediction-log part, then the batch's per-label totals to the
-   statistics store, both keyed by batch id, so a replay overwrites.
+   statistics store, both keyed by batch id, so a replay overwrites;
+5. every ``compact_every`` micro-batches, fold the store's deltas into a snapshot.
 
 The source offsets are checkpointed; a restarted query resumes after the last
 committed micro-batch and replays an uncommitted one. The store is bound to the
@@ -35,6 +36,10 @@ from labelwatch.sinks.topic import stream_topic
 from labelwatch.streaming import with_trigger
 
 
+# Micro-batches between store compactions: an hour of 15 s triggers.
+COMPACT_EVERY = 240
+
+
 class StreamInterrupted(RuntimeError):
     """Raised by an ``interrupt`` hook to stop the stream at a chosen point."""
 
@@ -43,12 +48,18 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | N
                        store: StatsStore, log_root: str, checkpoint: str,
                        max_segments_per_trigger: int = 1, rebalance: int | None = None,
                        available_now: bool = True,
-                       interrupt: Callable[[int, str], bool] | None = None):
+                       interrupt: Callable[[int, str], bool] | None = None,
+                       compact_every: int | None = COMPACT_EVERY):
     """Start (or resume) the scoring stream.
 
     ``interrupt(batch_id, stage)`` is consulted after the log write (stage ``"log"``)
     and after the store write (``"store"``); returning True stops the stream there,
     as a crash would. Use it to rehearse recovery.
+
+    Every ``compact_every`` micro-batches the store folds its deltas into a snapshot,
+    so reading the totals of a stream that has run for weeks stays a read of one
+    snapshot and a bounded number of deltas. A replayed batch at or below the
+    snapshot is ignored by readers, so compaction never counts a batch twice.
     """
     store.bind(checkpoint)
     shipped = ship_model(spark, model)
@@ -73,6 +84,8 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | N
             # schema-inference job.
             logged = spark.read.schema(scored.schema).parquet(f"{log_root}/batch_id={batch_id}")
             store.write_delta(batch_id, label_totals(logged))
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                store.compact(batch_id)
             if interrupt and interrupt(batch_id, "store"):
                 raise StreamInterrupted(f"stopped after batch {batch_id}")
         finally:

@@ -152,3 +152,39 @@ def test_native_watermark_windows_match_batch_totals_without_late_rows(spark, wo
             c, s = expected.get((day, r[4]), (0, 0.0))
             expected[(day, r[4])] = (c + 1, s + r[5])
     assert got == sorted((d, p, c, s) for (d, p), (c, s) in expected.items())
+
+
+def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_dir):
+    from labelwatch.operators.models import stand_in_model
+    from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
+
+    tables = f"{data_dir}/sf0.001"
+    write_topic(load(spark, tables, "request_messages"), f"{work_dir}/topic", 100)
+    files = load(spark, tables, "image_files")
+
+    def run(name, compact_every, stops=()):
+        store = StatsStore(spark, f"{work_dir}/{name}/store").init()
+        pending = set(stops)
+
+        def interrupt(batch_id, stage):
+            if (batch_id, stage) in pending:
+                pending.discard((batch_id, stage))
+                return True
+            return False
+
+        for _ in range(len(stops) + 1):
+            try:
+                run_scoring_stream(spark, f"{work_dir}/topic", files, stand_in_model(), store,
+                                   f"{work_dir}/{name}/log", f"{work_dir}/{name}/ckpt",
+                                   interrupt=interrupt, compact_every=compact_every)
+                break
+            except Exception as err:
+                if not isinstance(err, StreamInterrupted) and "StreamInterrupted" not in str(err):
+                    raise
+        return store
+
+    plain = run("plain", None)
+    compacted = run("compacted", 2, stops={(1, "store"), (2, "log")})
+    assert plain.snapshot_batch() is None
+    assert compacted.snapshot_batch() is not None and compacted.snapshot_batch() % 2 == 1
+    assert _sorted(compacted.totals()) == _sorted(plain.totals())
