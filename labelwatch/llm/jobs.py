@@ -7,6 +7,7 @@ Digests (``sha256``, ``crc32``) stand for the texts, so that results stay small
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwatch.llm import licenses, lines, ordering, secrets, sharding, simhash, toxicity
+from labelwatch.llm import licenses, lines, ordering, packing, secrets, sharding, simhash, substrings, toxicity
 from labelwatch.session import checkpoint_root, ship_package
 from labelwatch.tables import read_table
 
@@ -28,12 +29,25 @@ def _sha256(text: Column | str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove passages of 20 words and more that occur earlier in the corpus."""
+    left = substrings.remove_repeated_passages(_documents(spark, tables))
+    return left.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Drop lines that occur in three or more documents from all but the last of them."""
     left = lines.drop_repeated_lines(_documents(spark, tables))
     return left.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
 
 
+def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences of 4096 tokens. ``tokenizers`` is the folder with
+    ``word_bpe_49k.json``; by default the one that TOKENIZER_DIR names."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.token_pieces(_documents(spark, tables), tokenizer))
+
+
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Find passwords, access keys and long hexadecimal keys, also inside encoded text."""
 

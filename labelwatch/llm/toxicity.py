@@ -33,7 +33,7 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "class clown fish", "clown
 STEMS = range(4, 9)
 #: An entry is at least five times as frequent in toxic documents, and not by chance.
 LEAST_WEIGHT = math.log(5)
-LEAST_EVIDENCE = 15.0
+LEAST_EVIDENCE = 12.0
 
 
 def _fold_table() -> dict[int, str]:
