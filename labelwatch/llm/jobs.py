@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwatch.llm import licenses, lines, ordering, packing, secrets, sharding, simhash, substrings, toxicity
+from labelwatch.llm import jaccard, licenses, lines, ordering, packing, secrets, sharding, simhash, substrings, toxicity
 from labelwatch.session import checkpoint_root, ship_package
 from labelwatch.tables import read_table
 
@@ -41,6 +41,11 @@ def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return left.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
 
 
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents whose four-word shingles overlap by 85 percent or more."""
+    return jaccard.link_documents(_documents(spark, tables), size=4, percent=85)
+
+
 def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into training sequences of 4096 tokens. ``tokenizers`` is the folder with
     ``word_bpe_49k.json``; by default the one that TOKENIZER_DIR names."""
