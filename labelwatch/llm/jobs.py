@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwatch.llm import jaccard, licenses, lines, ordering, packing, secrets, sharding, simhash, substrings, toxicity
+from labelwatch.llm import decontaminate, jaccard, licenses, lines, ordering, packing, secrets, sharding, simhash, substrings, toxicity
 from labelwatch.session import checkpoint_root, ship_package
 from labelwatch.tables import read_table
 
@@ -142,6 +142,11 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Find documents that hold a benchmark item, word for word or with changes."""
+    return decontaminate.find_benchmark_items(_documents(spark, tables), read_table(spark, tables, "benchmark"))
+
+
 def training_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Shuffle all documents into 16 shards; ``grown_shard`` is the shard among 17."""
     placed = sharding.shuffle_into_shards(_documents(spark, tables), shards=16)

@@ -46,11 +46,13 @@ def token_pieces(
 
     Returns ``key``, ``piece`` (from 0), ``start`` (ids before it), ``length``, ``ids_crc32`` (of
     unsigned 32-bit little-endian ids) and, with ``with_ids``, ``ids``. Null and empty texts are
-    one piece that holds ``end_id``. ``tokenizer`` is a file that every executor can read.
+    one piece that holds ``end_id``. ``tokenizer`` is a tokenizer's JSON file; tasks get its content.
     """
+    with open(tokenizer, encoding="utf-8") as file:
+        definition = file.read()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(tokenizer)
+        coder = WordCoder(definition)
         for batch in pieces(batches, size=16 << 20):
             flat, first = coder.encode(batch.column("text"))
             rows, ids = [], []

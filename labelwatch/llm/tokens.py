@@ -20,11 +20,11 @@ MOST_WORDS = 2_000_000
 
 
 class WordCoder:
-    """Ids of texts by a tokenizer file, remembering the ids of the words seen."""
+    """Ids of texts by a tokenizer (its JSON definition), remembering the ids of the words seen."""
 
-    def __init__(self, path: str):
+    def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.between = self._encode(_BETWEEN)
         self._forget()
 

@@ -19,6 +19,7 @@ SLICE = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_SIGN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -69,10 +70,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (data[offsets[0] : offsets[-1]], offsets - offsets[0]) if len(offsets) else (data[:0], np.zeros(1, np.int64))
 
 
-def words(column: pa.Array, fold_case: bool = False) -> Words:
-    """Split every text of ``column``; ``fold_case`` hashes A-Z as a-z."""
+def words(column: pa.Array, fold_case: bool = False, punctuation: bool = True) -> Words:
+    """Split every text of ``column``; ``fold_case`` hashes A-Z as a-z. Without ``punctuation``, words end
+    at every ASCII character that is no letter or digit."""
     data, offsets = text_bytes(column)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    inside = np.concatenate([[False], ~(_SPACE if punctuation else _SIGN)[data], [False]])
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
