@@ -52,6 +52,14 @@ class LineIndex:
             )
         self._write(new, 0)
 
+    def merge_all(self) -> DataFrame:
+        """Merge all runs into one and read it."""
+        runs = [run for level in self.levels for run in level]
+        if len(runs) > 1:
+            self.levels = [[]]
+            self._write(self._merged(runs), 0)
+        return self.read()
+
     def _merged(self, runs: list[str]) -> DataFrame | None:
         if not runs:
             return None
@@ -128,7 +136,8 @@ def drop_repeated_lines(
     index = LineIndex(spark, folder, min_documents)
     for n in range(len(set(ranges or [])) + 1):
         index.add(lines.where(F.col("batch") == n).select("key", *_HASH))
-    settled = index.read().where(F.col("documents") >= min_documents).select(*_HASH, "keeper")
+    # Read from a table of its own, so that Spark can split the partitions of very common lines.
+    settled = index.merge_all().where(F.col("documents") >= min_documents).select(*_HASH, "keeper")
     dropped = (
         lines.join(settled, _HASH)
         .where("key < keeper")
