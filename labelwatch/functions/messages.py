@@ -21,12 +21,20 @@ def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_utf8`` (validity) and ``_parsed`` (VARIANT or null), computed once per row.
 
     The parse sits in its own projection so that the checks below reference it
-    instead of re-parsing the text in every branch.
+    instead of re-parsing the text in every branch. Spark's parser stops after the
+    first complete value, so the text is parsed as an array element and as an object
+    member: only a single value without anything after it passes both. Repeated keys
+    inside ignored elements are valid JSON and allowed.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value_col).cast("string")
-    valid_utf8 = F.call_function("is_valid_utf8", text)
-    return messages.withColumn("_utf8", valid_utf8).withColumn(
-        "_parsed", F.when(F.col("_utf8"), F.call_function("try_parse_json", F.col(value_col).cast("string"))))
+    parse = lambda before, after: F.call_function("try_parse_json", F.concat(F.lit(before), text, F.lit(after)))
+    staged = messages.withColumn("_utf8", F.call_function("is_valid_utf8", text)).withColumn(
+        "_element", F.when(F.col("_utf8"), parse("[", "]"))).withColumn(
+        "_member", F.when(F.col("_element").isNotNull(), parse('{"m":', "}")))
+    whole = F.col("_member").isNotNull()
+    return staged.withColumn(
+        "_parsed", F.when(whole, F.call_function("try_variant_get", F.col("_element"), F.lit("$[0]")))).drop("_element", "_member")
 
 
 def message_fields(value: Column, valid_utf8: Column, parsed: Column) -> dict[str, Column]:

@@ -4,6 +4,9 @@ A loader turns the bytes into a function from an ``n x dim`` float32 matrix to a
 ``n x classes`` matrix of class probabilities (float64). Loaders run on executors,
 once per Python worker and model (see ``operators.scoring``).
 
+A model with ``input_dim=None`` decodes its input itself: its function gets a list of
+the undecoded payloads, of any length. It raises an error for a payload it can't take.
+
 Built-in loaders
 ----------------
 ``linear_softmax``  softmax(W x + b) with weights stored as an ``.npz`` archive;
@@ -23,6 +26,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import cloudpickle
 
 Predict = Callable[[np.ndarray], np.ndarray]
 Loader = Callable[[bytes], Predict]
@@ -48,16 +52,19 @@ def resolve_loader(name: str | Loader) -> Loader:
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """Serialized model, its loader and the width of its input vectors."""
+    """Serialized model, its loader and the width of its input vectors (None: it takes
+    the undecoded bytes)."""
 
     payload: bytes = field(repr=False)
     loader: str | Loader
-    input_dim: int = 64
+    input_dim: int | None = 64
 
     @property
     def digest(self) -> str:
-        name = self.loader if isinstance(self.loader, str) else f"{self.loader.__module__}.{self.loader.__qualname__}"
-        return hashlib.sha256(name.encode() + b"\0" + self.payload).hexdigest()
+        """Tells models apart by their bytes, input width and the loader's own code, so
+        that two loaders of one name never share a loaded model."""
+        loader = cloudpickle.dumps(resolve_loader(self.loader))
+        return hashlib.sha256(b"\0".join([loader, repr(self.input_dim).encode(), self.payload])).hexdigest()
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -122,7 +129,7 @@ def stand_in_model(n_classes: int = 10, dim: int = 64) -> ModelSpec:
     return linear_softmax_model(stand_in_weights(n_classes, dim))
 
 
-def model_from_file(spark, path: str, loader: str, input_dim: int = 64) -> ModelSpec:
+def model_from_file(spark, path: str, loader: str | Loader, input_dim: int | None = 64) -> ModelSpec:
     """Read a serialized model once, on the driver, as the scoring stream does."""
     data = spark.read.format("binaryFile").load(path).select("content").head()
     if data is None:

@@ -137,11 +137,35 @@ def late_predictions(log: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
 
 
 def _daily_label_stats(log: DataFrame, classes_only: bool) -> DataFrame:
+    """One small row per day and label, from a single pass over the log; the day's
+    total comes from a window over these rows."""
     rows = class_predictions(log) if classes_only else distinct_log(log)
     per_label = rows.groupBy(day_of(F.col("request_ts")).alias("day"), "prediction").agg(
         F.count(F.lit(1)).alias("count"), F.avg("score").alias("avg_confidence"))
-    per_day = per_label.groupBy("day").agg(F.sum("count").alias("day_rows"))
-    return per_label.join(per_day, "day").withColumn("share", F.col("count") / F.col("day_rows"))
+    day_rows = F.sum("count").over(Window.partitionBy("day"))
+    return per_label.withColumn("day_rows", day_rows).withColumn("share", F.col("count") / F.col("day_rows"))
+
+
+def _with_day_before(daily: DataFrame) -> DataFrame:
+    """Each day's labels and those of the day before side by side: ``now`` and ``before``
+    (structs, null where the label is absent) and ``rows_before`` (null if that day had none).
+
+    Every row also appears one day later as the past, and both meet in one grouping.
+    """
+    row = F.struct("count", "share", "avg_confidence", "day_rows")
+    both = daily.select("prediction", F.explode(F.array(
+        F.struct(F.col("day"), row.alias("now"), F.lit(None).cast(_row_type(daily)).alias("before")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(None).cast(_row_type(daily)).alias("now"), row.alias("before")),
+    )).alias("r")).select("prediction", "r.*")
+    paired = both.groupBy("day", "prediction").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    of_day = Window.partitionBy("day")
+    return paired.withColumn("rows_before", F.max("before.day_rows").over(of_day)).withColumn(
+        "rows_now", F.max("now.day_rows").over(of_day))
+
+
+def _row_type(daily: DataFrame) -> str:
+    names = ("count", "share", "avg_confidence", "day_rows")
+    return f"struct<{','.join(f'{n}:{daily.schema[n].dataType.simpleString()}' for n in names)}>"
 
 
 def label_drift(log: DataFrame) -> DataFrame:
@@ -150,47 +174,37 @@ def label_drift(log: DataFrame) -> DataFrame:
     A label absent the day before had share 0 and no mean; if the day before had no
     rows at all, both changes are null.
     """
-    today = _daily_label_stats(log, classes_only=False)
-    prev = today.select(F.date_add("day", 1).alias("day"), "prediction",
-                        F.col("share").alias("prev_share"), F.col("avg_confidence").alias("prev_conf"))
-    prev_days = today.select(F.date_add("day", 1).alias("day")).distinct().withColumn("prev_had_rows", F.lit(True))
-    joined = today.join(prev, ["day", "prediction"], "left").join(prev_days, "day", "left")
-    had = F.col("prev_had_rows").isNotNull()
-    return joined.select(
-        F.col("day").cast("timestamp").alias("window_start"), "prediction", "count", "share", "avg_confidence",
-        F.when(had, F.col("share") - F.coalesce("prev_share", F.lit(0.0))).alias("share_delta"),
-        F.when(had, F.col("avg_confidence") - F.col("prev_conf")).alias("confidence_delta"),
+    had = F.col("rows_before").isNotNull()
+    return _with_day_before(_daily_label_stats(log, classes_only=False)).where(F.col("now").isNotNull()).select(
+        F.col("day").cast("timestamp").alias("window_start"), "prediction",
+        "now.count", "now.share", "now.avg_confidence",
+        F.when(had, F.col("now.share") - F.coalesce("before.share", F.lit(0.0))).alias("share_delta"),
+        F.when(had, F.col("now.avg_confidence") - F.col("before.avg_confidence")).alias("confidence_delta"),
     )
 
 
 def label_distribution_shift(log: DataFrame) -> DataFrame:
     """Total variation distance between each day's label distribution and the day before's."""
-    today = _daily_label_stats(log, classes_only=False).select("day", "prediction", "share", "day_rows")
-    prev = today.select(F.date_add("day", 1).alias("day"), "prediction", F.col("share").alias("prev_share"))
-    diffs = today.join(prev, ["day", "prediction"], "full_outer").select(
-        "day", F.abs(F.coalesce("share", F.lit(0.0)) - F.coalesce("prev_share", F.lit(0.0))).alias("d"))
-    tvd = diffs.groupBy("day").agg((F.sum("d") / 2).alias("tvd_raw"))
-    days = today.groupBy("day").agg(F.max("day_rows").alias("n_rows"))
-    prev_days = days.select(F.date_add("day", 1).alias("day")).withColumn("prev_had_rows", F.lit(True))
-    out = days.join(tvd, "day", "left").join(prev_days, "day", "left")
-    return out.select("day", F.col("n_rows").cast("bigint"),
-                      F.when(F.col("prev_had_rows").isNotNull(), F.col("tvd_raw")).alias("tvd"))
+    change = F.abs(F.coalesce("now.share", F.lit(0.0)) - F.coalesce("before.share", F.lit(0.0)))
+    days = _with_day_before(_daily_label_stats(log, classes_only=False)).groupBy("day").agg(
+        F.max("rows_now").cast("bigint").alias("n_rows"), F.max("rows_before").alias("rows_before"), (F.sum(change) / 2).alias("tvd"))
+    return days.where(F.col("n_rows").isNotNull()).select(
+        "day", "n_rows", F.when(F.col("rows_before").isNotNull(), F.col("tvd")).alias("tvd"))
 
 
 def label_share_movers(log: DataFrame, before: tuple[str, str], after: tuple[str, str], n: int = 10) -> DataFrame:
     """The ``n`` labels whose share changed most between two periods ``[start, end)``."""
-    rows = class_predictions(log).select("prediction", "request_ts")
 
-    def shares(period: tuple[str, str], name: str) -> DataFrame:
+    def within(period: tuple[str, str]) -> Column:
         start, end = (F.lit(v).cast("timestamp") for v in period)
-        part = rows.where((F.col("request_ts") >= start) & (F.col("request_ts") < end))
-        counts = part.groupBy("prediction").agg(F.count(F.lit(1)).alias("c"))
-        total = part.select(F.count(F.lit(1))).scalar()
-        return counts.select("prediction", (F.col("c") / total).alias(name))
-
-    both = shares(before, "share_before").join(shares(after, "share_after"), "prediction", "full_outer")
-    both = both.select("prediction", F.coalesce("share_before", F.lit(0.0)).alias("share_before"),
-                       F.coalesce("share_after", F.lit(0.0)).alias("share_after"))
+        return (F.col("request_ts") >= start) & (F.col("request_ts") < end)
+
+    counts = class_predictions(log).where(within(before) | within(after)).groupBy("prediction").agg(
+        F.count_if(within(before)).alias("n_before"), F.count_if(within(after)).alias("n_after"))
+    # One row per label is left, so the totals are a window over the model's classes.
+    every = Window.partitionBy(F.lit(0))
+    share = lambda c: F.coalesce(F.try_divide(F.col(c), F.sum(c).over(every)), F.lit(0.0))
+    both = counts.select("prediction", share("n_before").alias("share_before"), share("n_after").alias("share_after"))
     both = both.withColumn("share_change", F.col("share_after") - F.col("share_before"))
     order = [F.abs(F.col("share_change")).desc(), F.col("prediction").asc()]
     top = both.orderBy(*order).limit(n)

@@ -5,8 +5,8 @@ the loaded model for every later task and micro-batch (keyed by a content hash).
 Scoring runs in ``mapInArrow``: payloads arrive as Arrow batches and are decoded to a
 float32 matrix without a per-row Python loop, and the model sees whole batches.
 
-A payload that is not exactly ``dim`` finite little-endian float32 values, or a row
-whose model call fails, becomes a ``tf_error`` row; the other rows of its batch are
+A payload that is not exactly ``dim`` finite little-endian float32 values (unless the
+model decodes its input itself), or a row whose model call fails, becomes a ``tf_error`` row; the other rows of its batch are
 still scored. If a vectorized call fails, the batch is retried row by row so that
 only the bad rows fail. A model that cannot be loaded fails the job.
 """
@@ -40,7 +40,7 @@ class ShippedModel:
     payload: Broadcast
     loader: object
     digest: str
-    input_dim: int
+    input_dim: int | None
     loads: Accumulator
 
     def predictor(self):
@@ -60,8 +60,10 @@ def ship_model(spark: SparkSession, spec: ModelSpec) -> ShippedModel:
     key = (sc.applicationId, spec.digest)
     if key not in _SHIPPED:
         # Fail on the driver if the model cannot be loaded, before any task runs.
-        resolve_loader(spec.loader)(spec.payload)
-        _SHIPPED[key] = ShippedModel(sc.broadcast(spec.payload), spec.loader, spec.digest,
+        # The loader itself is shipped, as names are registered on the driver only.
+        loader = resolve_loader(spec.loader)
+        loader(spec.payload)
+        _SHIPPED[key] = ShippedModel(sc.broadcast(spec.payload), loader, spec.digest,
                                      spec.input_dim, sc.accumulator(0))
     return _SHIPPED[key]
 
@@ -69,7 +71,7 @@ def ship_model(spark: SparkSession, spec: ModelSpec) -> ShippedModel:
 def _worker_model(model: ShippedModel):
     predict = _WORKER_MODELS.get(model.digest)
     if predict is None:
-        predict = resolve_loader(model.loader)(model.payload.value)
+        predict = model.loader(model.payload.value)
         _WORKER_MODELS[model.digest] = predict
         model.loads.add(1)
     return predict
@@ -110,39 +112,29 @@ def decode_vectors(content: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]
     return ok, x
 
 
-def _predict_guarded(predict, x: np.ndarray, call_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities for ``x`` and a mask of rows that scored; failures are isolated."""
-    n = x.shape[0]
-    if n == 0:
-        return np.zeros((0, 0)), np.zeros(0, dtype=bool)
-    parts, oks = [], []
-    for start in range(0, n, call_rows):
+def _predict_guarded(predict, x: np.ndarray | list[bytes], call_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities for ``x`` and a mask of rows that scored; failures are isolated.
+
+    A row with fewer classes than the others failed as well.
+    """
+    parts: list[np.ndarray] = []
+    for start in range(0, len(x), call_rows):
         chunk = x[start:start + call_rows]
         try:
             probs = np.asarray(predict(chunk), dtype=np.float64)
-            if probs.shape[0] != chunk.shape[0]:
+            if probs.ndim != 2 or len(probs) != len(chunk):
                 raise ValueError("model returned a different number of rows")
             parts.append(probs)
-            oks.append(np.ones(chunk.shape[0], dtype=bool))
         except Exception:
-            rows, row_ok = [], []
-            for i in range(chunk.shape[0]):
+            for i in range(len(chunk)):
                 try:
-                    rows.append(np.asarray(predict(chunk[i:i + 1]), dtype=np.float64)[0])
-                    row_ok.append(True)
+                    parts.append(np.asarray(predict(chunk[i:i + 1]), dtype=np.float64).reshape(1, -1))
                 except Exception:
-                    rows.append(None)
-                    row_ok.append(False)
-            width = next((len(r) for r in rows if r is not None), 0)
-            filled = np.array([r if r is not None else np.zeros(width) for r in rows]).reshape(len(rows), width)
-            parts.append(filled)
-            oks.append(np.array(row_ok, dtype=bool))
-    widths = {p.shape[1] for p in parts if p.shape[0]}
-    width = max(widths) if widths else 0
-    parts = [p if p.shape[1] == width else np.zeros((p.shape[0], width)) for p in parts]
-    probs = np.vstack(parts)
-    ok = np.concatenate(oks) & np.isfinite(probs).all(axis=1)
-    return probs, ok
+                    parts.append(np.zeros((1, 0)))
+    width = max((p.shape[1] for p in parts), default=0)
+    ok = np.repeat([p.shape[1] == width > 0 for p in parts], [len(p) for p in parts]).astype(bool)
+    probs = np.vstack([p if p.shape[1] == width else np.zeros((len(p), width)) for p in parts]) if parts else np.zeros((0, 0))
+    return probs, ok & np.isfinite(probs).all(axis=1)
 
 
 def _top1(probs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,9 +148,13 @@ def _score_batch(batch: pa.RecordBatch, model: ShippedModel, content_col: str, k
                  mode: str, call_rows: int) -> pa.RecordBatch:
     n = batch.num_rows
     content = batch.column(batch.schema.get_field_index(content_col))
-    ok, x = decode_vectors(content, model.input_dim)
+    if model.input_dim is None:
+        ok = content.is_valid().to_numpy(zero_copy_only=False).copy()
+        x = [payload for payload in content.to_pylist() if payload is not None]
+    else:
+        ok, x = decode_vectors(content, model.input_dim)
     probs = np.zeros((0, 0))
-    if x.shape[0]:
+    if len(x):
         probs, scored = _predict_guarded(model.predictor(), x, call_rows)
         idx = np.flatnonzero(ok)
         ok[idx[~scored]] = False

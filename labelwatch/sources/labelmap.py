@@ -106,10 +106,12 @@ def label_enrich(df: DataFrame, label_map: DataFrame, prediction_col: str = "pre
 
     A left join: rows are never dropped or repeated (class ids are unique), error
     buckets and unmapped ids keep a null name. The map is joined on its id as text,
-    so a non-numeric label is never cast. Spark broadcasts the map when its measured
+    so a non-numeric label is never cast; leading zeros do not count. Spark broadcasts the map when its measured
     size is under the broadcast threshold, else it sort-merge joins.
     """
     names = (label_map.where(F.col("class_id").isNotNull())
              .select(F.col("class_id").cast("string").alias("_class_key"), "label_name"))
-    joined = df.join(names, df[prediction_col] == names["_class_key"], "left")
+    label = df[prediction_col]
+    class_key = F.when(label.rlike("^[0-9]+$"), F.regexp_replace(label, "^0+(?=[0-9])", ""))
+    joined = df.join(names, class_key == names["_class_key"], "left")
     return joined.drop("_class_key")

@@ -17,6 +17,14 @@ CASES = [
     (b'[8, "/caf\\u00e9.jpg"]', 8, "/café.jpg", None),
     ('[9, "/café.jpg"]'.encode(), 9, "/café.jpg", None),
     (b'[10, "/q \\"x\\"\\t.jpg"]', 10, '/q "x"\t.jpg', None),
+    (b'[11, "/a", {"k": 1, "k": 2}]', 11, "/a", None),
+    (b'[1, "/a"] junk', None, None, "invalid_json"),
+    (b'[1, "/a"][2, "/b"]', None, None, "invalid_json"),
+    (b'[1, "/a"], [2, "/b"]', None, None, "invalid_json"),
+    (b'[1, "/a"]]', None, None, "invalid_json"),
+    (b'[1, "/a"]}', None, None, "invalid_json"),
+    (b"  ", None, None, "invalid_json"),
+    (b"null", None, None, "not_array"),
     (b"[2]", None, None, "short_array"),
     (b"[3, null]", None, None, "bad_path"),
     (b"[3, 5]", None, None, "bad_path"),
