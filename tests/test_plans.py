@@ -1,5 +1,7 @@
 """Physical plan shapes the jobs rely on at scale."""
 
+import pytest
+
 from labelwatch.plans import reports, requests, scoring
 
 
@@ -32,3 +34,9 @@ def test_store_reports_need_no_python(spark, data_dir):
     for job in (reports.label_stats_report, reports.retrain_report, reports.label_drift):
         plan = _plan(job(spark, f"{data_dir}/sf0.001"))
         assert "MapInArrow" not in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [reports.label_drift, reports.label_distribution_shift, reports.label_share_movers])
+def test_drift_reports_read_the_log_once(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan") == 1
