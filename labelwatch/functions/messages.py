@@ -76,14 +76,17 @@ def _fields(messages: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataF
                       F.when(usable, F.col("_path")).alias("path"))
 
 
-def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_offset",),
+                    with_reason: bool = False) -> DataFrame:
     """One row per message: ``keep`` columns, request_id, path and error.
 
-    Unusable messages keep their row with ``error = 'bad_request'`` and null id and path.
+    Unusable messages keep their row with ``error = 'bad_request'`` and null id and path;
+    ``with_reason`` adds ``reason``, which says what was wrong (see :data:`REASONS`).
     """
     fields = _fields(messages, value_col, keep)
     return fields.select(*[F.col(c) for c in keep], "request_id", "path",
-                         F.when(F.col("_reason").isNotNull(), F.lit(BAD_REQUEST)).alias("error"))
+                         F.when(F.col("_reason").isNotNull(), F.lit(BAD_REQUEST)).alias("error"),
+                         *([F.col("_reason").alias("reason")] if with_reason else []))
 
 
 def quarantine_reasons(messages: DataFrame, value_col: str = "value",

@@ -306,6 +306,32 @@ def batch_preview(log: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("batch_id", F.col("rank").cast("int"), "request_id", "prediction", "score")
 
 
+def pending_requests_by_minute(log: DataFrame) -> DataFrame:
+    """For every full minute from the first request to the last scoring: requests made but
+    not yet scored, and how long the oldest had waited.
+
+    A request counts once, from its earliest request time to its earliest scoring. Requests
+    that wait through the same minutes are summed before they are spread over these minutes,
+    so the rows depend on the time covered and not on the number of requests.
+    """
+    known = log.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.min("request_ts").alias("made"), F.min("scored_ts").alias("scored")).select("made", "scored")
+    nameless = distinct_log(log.where(F.col("request_id").isNull())).select(
+        F.col("request_ts").alias("made"), F.col("scored_ts").alias("scored"))
+    minute = 60_000_000
+    us = lambda c: F.unix_micros(c)
+    up = lambda c: F.ceil(us(c) / minute).cast("bigint")
+    requests = known.unionByName(nameless).groupBy(up("made").alias("first"), (up("scored") - 1).alias("last")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(us("made")).alias("made"), F.max(us("scored")).alias("scored"))
+    waiting = requests.where("first <= last").select("n", "made", F.explode(F.sequence("first", "last")).alias("m")).groupBy("m").agg(
+        F.sum("n").alias("n"), F.min("made").alias("made"))
+    span = requests.agg(F.min("first").alias("low"), F.floor(F.max("scored") / minute).alias("high")).where("low <= high")
+    every = span.select(F.explode(F.sequence("low", "high")).alias("m"))
+    return every.join(waiting, "m", "left").select(
+        F.timestamp_micros(F.col("m") * minute).alias("minute"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pending"),
+        ((F.col("m") * minute - F.col("made")) / 1e6).alias("oldest_wait_s"))
+
+
 # Stream progress -------------------------------------------------------------------
 
 

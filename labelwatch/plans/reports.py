@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelwatch.operators import audits, monitoring, stats
 from labelwatch.plans import load
+from labelwatch.session import new_work_dir
+from labelwatch.sinks.prediction_log import KeyedLog
 from labelwatch.sources.labelmap import label_enrich as enrich, parse_label_map
 
 # Reporting periods of the monitored service (UTC): the first week is the
@@ -13,8 +15,6 @@ from labelwatch.sources.labelmap import label_enrich as enrich, parse_label_map
 BASELINE_WEEK = ("2026-03-02", "2026-03-08")
 WEEK_BEFORE = ("2026-03-16", "2026-03-23")
 WEEK_AFTER = ("2026-03-23", "2026-03-30")
-# Last batch id of 2026-03-15 on the 15-second batch grid (batches counted from 2026-03-02).
-COMPACTION_BATCH = 80639
 
 
 def _log(spark, tables_dir):
@@ -156,7 +156,15 @@ def request_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_log_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monitoring.prediction_log_latest(_log(spark, tables_dir))
+    """Write the prediction log keyed by request id and return what it holds."""
+    keyed = KeyedLog(spark, new_work_dir(spark, "keyed-log"))
+    keyed.merge(0, _log(spark, tables_dir))
+    return keyed.read()
+
+
+def pending_requests_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests waiting to be scored at each minute, and the wait of the oldest."""
+    return monitoring.pending_requests_by_minute(_log(spark, tables_dir))
 
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

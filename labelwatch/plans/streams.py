@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from labelwatch.functions.messages import decode_requests, encode_request
 from labelwatch.operators import stats
 from labelwatch.operators.models import ModelSpec, stand_in_model
+from labelwatch.operators.monitoring import label_drift
 from labelwatch.operators.numbering import number_rows
 from labelwatch.plans import load
+from labelwatch.plans.models import stored_model
 from labelwatch.session import new_work_dir
 from labelwatch.sinks import prediction_log
+from labelwatch.sinks.batches import read_committed
 from labelwatch.sinks.stats_store import StatsStore
-from labelwatch.sinks.topic import publish_json_requests, read_topic, write_topic
+from labelwatch.sinks.topic import publish_json_requests, read_topic, stream_topic, write_topic
 from labelwatch.sources.files import visible_files
 from labelwatch.streaming import ingest, monitor
 from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
@@ -110,11 +113,20 @@ def _scoring_setup(spark: SparkSession, tables_dir: str, purpose: str):
 def score_request_stream(spark: SparkSession, tables_dir: str, model: ModelSpec | None = None) -> DataFrame:
     """Score the request topic in micro-batches; all-time totals per predicted label."""
     work, topic_dir, store, files = _scoring_setup(spark, tables_dir, "scoring")
-    run_scoring_stream(spark, topic_dir, files, model or stand_in_model(), store,
+    run_scoring_stream(spark, stream_topic(spark, topic_dir), files, model or stand_in_model(), store,
                        f"{work}/log", f"{work}/checkpoint")
     return stats.with_confidence(store.totals())
 
 
+def serve_and_monitor_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve the request stream with the deployed model and report, from the log that it
+    writes, how each label's share shifts from day to day."""
+    work, topic_dir, store, files = _scoring_setup(spark, tables_dir, "serving")
+    run_scoring_stream(spark, stream_topic(spark, topic_dir), files, stored_model(spark, tables_dir, "classifier_current"),
+                       store, f"{work}/log", f"{work}/checkpoint")
+    return label_drift(read_committed(spark, f"{work}/log")).drop("confidence_delta")
+
+
 def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: ModelSpec | None = None) -> DataFrame:
     """Stop the scoring stream during a store write and after a batch, restart it from
     its checkpoint each time, and report the final totals."""
@@ -129,7 +141,7 @@ def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: Model
 
     for _ in range(len(stops) + 1):
         try:
-            run_scoring_stream(spark, topic_dir, files, model or stand_in_model(), store,
+            run_scoring_stream(spark, stream_topic(spark, topic_dir), files, model or stand_in_model(), store,
                                f"{work}/log", f"{work}/checkpoint", interrupt=interrupt)
             break
         except Exception as err:
@@ -192,8 +204,7 @@ def stats_compaction(spark: SparkSession, tables_dir: str, through_batch: int =
 def prediction_log_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each batch into the log keyed by request id; a later batch replaces a row."""
     _, _, roots = _monitor(spark, tables_dir, "keyed-log", keyed_log_root=True)
-    return prediction_log.read_keyed(spark, roots["keyed_log_root"]).select(
-        "request_id", "batch_id", "prediction", "score", "path")
+    return prediction_log.KeyedLog(spark, roots["keyed_log_root"]).read()
 
 
 def windowed_stats_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The prediction log: one row per scored request, written per micro-batch.
 
 ``write_batch`` replaces one batch's part (``batch_id=<n>/``), so a replayed batch
-overwrites its rows. The keyed view (one row per request id, the latest batch
-winning) is computed when reading, with partial aggregation per request id.
+overwrites its rows. ``KeyedLog`` stores one row per request id, the latest batch
+winning.
 
 ``write_log_segments`` lays an existing log out as a stream source: files of whole,
 consecutive batches stamped in batch order, so a file-stream reader replays the log
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwatch.operators.monitoring import prediction_log_latest
-from labelwatch.sinks.batches import read_committed
+from labelwatch.sinks import fs
+from labelwatch.sinks.batches import committed_folders, read_committed
 from labelwatch.sinks.topic import stamp_files_in_order
 from labelwatch.tables import PREDICTION_HISTORY
 
+KEYED = "request_id bigint, batch_id bigint, prediction string, score double, path string"
 
 
 def write_batch(log_root: str, batch_key: int, rows: DataFrame) -> None:
@@ -31,9 +33,54 @@ def read_log(spark: SparkSession, log_root: str, schema=None) -> DataFrame:
     return rows if rows is not None else spark.createDataFrame([], schema or PREDICTION_HISTORY)
 
 
-def read_keyed(spark: SparkSession, log_root: str) -> DataFrame:
-    """One row per request id: the row of its latest batch (greatest path on ties)."""
-    return prediction_log_latest(read_log(spark, log_root))
+class KeyedLog:
+    """The prediction log keyed by request id: a version with one row per id, and the parts
+    of the batches merged since.
+
+    A merge writes only the batch's own part, replaced whole if the batch runs again.
+    After ``FOLD_AFTER`` parts they are folded with the version into a new one, hashed by
+    request id. Parts lie below the version that they follow, so a read lists those few
+    and none of the batches before. Batches must come in increasing order.
+    """
+
+    FOLD_AFTER = 16
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _version(self) -> int | None:
+        markers = fs.glob(self.spark, f"{self.root}/version=*/_SUCCESS")
+        return max((int(m.split("version=")[1].split("/")[0]) for m in markers), default=None)
+
+    def _since(self, version: int | None) -> str:
+        return f"{self.root}/since={'start' if version is None else version}"
+
+    def merge(self, batch: int, rows: DataFrame) -> None:
+        """Insert new request ids and replace those scored again; merging a batch again
+        changes nothing. Rows without a request id are not stored."""
+        version = self._version()
+        if version is not None and batch <= version:
+            return
+        write_batch(self._since(version), batch, prediction_log_latest(rows))
+        if len(committed_folders(self.spark, self._since(version))) >= self.FOLD_AFTER:
+            self.fold()
+
+    def fold(self) -> None:
+        """Write a version that holds every row merged so far."""
+        version = self._version()
+        parts = committed_folders(self.spark, self._since(version))
+        if parts:
+            self.read().repartition("request_id").write.mode("overwrite").parquet(f"{self.root}/version={parts[-1][0]}")
+
+    def read(self) -> DataFrame:
+        """One row per request id: ``request_id, batch_id, prediction, score, path``."""
+        version = self._version()
+        parts = [f for _, f in committed_folders(self.spark, self._since(version))]
+        folders = ([] if version is None else [f"{self.root}/version={version}"]) + parts
+        rows = self.spark.read.schema(KEYED)
+        if not folders:
+            return self.spark.createDataFrame([], KEYED)
+        return prediction_log_latest(rows.parquet(*folders)) if parts else rows.parquet(*folders)
 
 
 def write_log_segments(log: DataFrame, folder: str, rows_per_segment: int = 200_000) -> None:

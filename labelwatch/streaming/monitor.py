@@ -46,10 +46,7 @@ def run_monitor_stream(spark: SparkSession, log_source: str, store: StatsStore,
                                      group=("window_start",))
                 daily.coalesce(1).write.mode("overwrite").parquet(f"{windows_root}/batch_id={key}")
             if keyed_log_root:
-                latest = rows.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
-                    F.max(F.struct("batch_id", "path", "prediction", "score")).alias("best"))
-                prediction_log.write_batch(keyed_log_root, key, latest.select(
-                    "request_id", "best.batch_id", "best.prediction", "best.score", "best.path"))
+                prediction_log.KeyedLog(spark, keyed_log_root).merge(key, rows)
         finally:
             rows.unpersist()
 
@@ -70,6 +67,8 @@ def read_windows(spark: SparkSession, windows_root: str) -> DataFrame:
 # Event-time windows with a per-batch watermark ---------------------------------------
 
 WATERMARK_DELAY_US = 3600 * 1_000_000
+WINDOWS = "window_start timestamp, prediction string, count bigint, acc_score double"
+OPEN_WINDOWS = f"{WINDOWS}, max_ts_us bigint"
 
 
 def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str, checkpoint: str,
@@ -81,34 +80,37 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
     batches minus ``delay_us``; a row below its batch's watermark is late and left
     out of the windows (but still counted in the all-time ``store`` when given).
     Because the watermark is computed per log batch, the result does not depend on
-    how many log batches a micro-batch holds. Each micro-batch carries the running
-    maximum forward in a one-row ``state/batch_id=<key>`` file.
+    how many log batches a micro-batch holds.
+
+    A window is appended to ``closed/`` once, by the micro-batch whose watermark passes its
+    end. ``open/`` holds the windows still open after each micro-batch, with the greatest
+    request time so far: a day or two of per-label totals, however long the stream runs.
     """
     if store is not None:
         store.bind(checkpoint)
 
-    # The running maximum carried between micro-batches: read from the newest
-    # committed state below the first key this run sees, then kept in memory.
-    carried_state: dict = {}
+    last: dict = {}  # the newest state, unless this run has just started
 
-    def previous_max(key: int):
-        if carried_state.get("key") is not None and carried_state["key"] < key:
-            return carried_state["max"]
-        states = [(k, f) for k, f in committed_folders(spark, f"{out_root}/state") if k < key]
-        if not states:
-            return None
-        return spark.read.parquet(max(states)[1]).first()["max_ts_us"]
+    def open_before(key: int) -> DataFrame | None:
+        if "key" not in last or last["key"] >= key:
+            states = [(k, f) for k, f in committed_folders(spark, f"{out_root}/open") if k < key]
+            if not states:
+                return None
+            last["folder"] = max(states)[1]
+        return spark.read.schema(OPEN_WINDOWS).parquet(last["folder"])
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         rows = distinct_log(batch_df).withColumn("ts_us", F.unix_micros("request_ts")).persist()
         try:
             summary = rows.agg(F.max("batch_id").alias("key"), F.max("ts_us").alias("max_ts")).first()
-            key, new_max = summary["key"], summary["max_ts"]
+            key = summary["key"]
             if key is None:
                 return
             if store is not None:
                 store.write_delta(key, label_totals(rows, group=("batch_id",)))
-            carried = previous_max(key)
+            before = open_before(key)
+            carried = before.agg(F.max("max_ts_us")).first()[0] if before is not None else None
+            running = max(v for v in (carried, summary["max_ts"]) if v is not None)
             per_batch = rows.groupBy("batch_id").agg(F.max("ts_us").alias("batch_max"))
             # One row per log batch of this micro-batch.
             marks = carry_max(per_batch, "batch_id", {"earlier_max": "batch_max"}, inclusive=False)
@@ -118,11 +120,17 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
                 F.col("watermark_us").isNull() | (F.col("ts_us") >= F.col("watermark_us")))
             windows = label_totals(kept.withColumn("window_start", F.date_trunc("day", "request_ts")),
                                    group=("window_start",))
-            windows.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/windows/batch_id={key}")
-            running = max(v for v in (carried, new_max) if v is not None)
-            spark.createDataFrame([(int(running),)], "max_ts_us bigint").write.mode("overwrite").parquet(
-                f"{out_root}/state/batch_id={key}")
-            carried_state.update(key=key, max=running)
+            if before is not None:
+                windows = windows.unionByName(before.drop("max_ts_us")).groupBy("window_start", "prediction").agg(
+                    F.sum("count").alias("count"), F.sum("acc_score").alias("acc_score"))
+            windows = windows.persist()
+            ends = F.unix_micros(F.col("window_start") + F.expr("INTERVAL 1 DAY")) <= running - delay_us
+            windows.where(ends).write.mode("overwrite").parquet(f"{out_root}/closed/batch_id={key}")
+            # The window of the greatest request time is always open, so the time is never lost.
+            still = windows.where(~ends).withColumn("max_ts_us", F.lit(running).cast("bigint"))
+            still.write.mode("overwrite").parquet(f"{out_root}/open/batch_id={key}")
+            windows.unpersist()
+            last.update(key=key, folder=f"{out_root}/open/batch_id={key}")
         finally:
             rows.unpersist()
 
@@ -134,13 +142,9 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
     return query
 
 
-def closed_windows(spark: SparkSession, out_root: str, delay_us: int = WATERMARK_DELAY_US,
-                   width: str = "1 day") -> DataFrame:
-    """Windows the final watermark has passed (append mode): end <= max time - delay."""
-    windows = read_windows(spark, f"{out_root}/windows")
-    final = read_committed(spark, f"{out_root}/state").select(F.max("max_ts_us")).scalar() - F.lit(delay_us)
-    end_us = F.unix_micros(F.col("window_start") + F.expr(f"INTERVAL {width}"))
-    return windows.where(end_us <= final).select("window_start", "prediction", "count", "acc_score")
+def closed_windows(spark: SparkSession, out_root: str) -> DataFrame:
+    """The windows that the watermark has passed, each as it was appended."""
+    return read_committed(spark, f"{out_root}/closed", WINDOWS)
 
 
 # Spark-native event-time windows ---------------------------------------------------

@@ -1,4 +1,9 @@
-"""The scoring stream: request topic in, per-label totals and a prediction log out.
+"""The scoring stream: request messages in, per-label totals and a prediction log out.
+
+The messages are any streaming DataFrame with the topic columns ``msg_offset``, ``msg_ts`` and
+``value``: a topic folder (``sinks.topic.stream_topic``) or a broker (``sinks.topic.stream_kafka``).
+The log has the columns that the monitoring reports read (request and scoring time, prediction,
+score, path), and for an unusable message the message itself and the reason.
 
 Per micro-batch (``foreachBatch``):
 
@@ -32,7 +37,6 @@ from labelwatch.operators.stats import label_totals
 from labelwatch.sinks import prediction_log
 from labelwatch.sinks.batches import read_committed
 from labelwatch.sinks.stats_store import StatsStore
-from labelwatch.sinks.topic import stream_topic
 from labelwatch.streaming import with_trigger
 
 
@@ -44,9 +48,8 @@ class StreamInterrupted(RuntimeError):
     """Raised by an ``interrupt`` hook to stop the stream at a chosen point."""
 
 
-def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | None, model: ModelSpec,
-                       store: StatsStore, log_root: str, checkpoint: str,
-                       max_segments_per_trigger: int = 1, rebalance: int | None = None,
+def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFrame | None, model: ModelSpec,
+                       store: StatsStore, log_root: str, checkpoint: str, rebalance: int | None = None,
                        available_now: bool = True,
                        interrupt: Callable[[int, str], bool] | None = None,
                        compact_every: int | None = COMPACT_EVERY):
@@ -68,7 +71,8 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | N
     corpus = files.select("path", "content") if files is not None else None
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        decoded = decode_requests(batch_df, keep=("msg_offset", "msg_ts"))
+        decoded = decode_requests(batch_df, keep=("msg_offset", "msg_ts", "value"), with_reason=True)
+        decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         if rebalance:
             decoded = decoded.repartition(rebalance)
         # Each message is decoded once; the count, the distinct paths and the join
@@ -76,7 +80,10 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | N
         batch = decoded.persist()
         try:
             decoded = batch
-            scored = score_requests(decoded, corpus, shipped).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            scored = score_requests(decoded, corpus, shipped, rebalance).select(
+                "request_id", F.lit(batch_id).cast("bigint").alias("batch_id"), F.col("msg_ts").alias("request_ts"),
+                F.current_timestamp().alias("scored_ts"), "prediction", "score", "path",
+                "msg_offset", "reason", F.col("value").alias("bad_message"))
             prediction_log.write_batch(log_root, batch_id, scored)
             if interrupt and interrupt(batch_id, "log"):
                 raise StreamInterrupted(f"stopped after the log write of batch {batch_id}")
@@ -92,7 +99,7 @@ def run_scoring_stream(spark: SparkSession, topic_dir: str, files: DataFrame | N
             batch.unpersist()
 
     # Raw messages per micro-batch, reported in the query's progress (observedMetrics).
-    stream = stream_topic(spark, topic_dir, max_segments_per_trigger).observe(
+    stream = messages.observe(
         "raw_messages", F.count(F.lit(1)).alias("n_requests"))
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     query = with_trigger(writer, available_now).start()

@@ -7,7 +7,7 @@ from labelwatch.operators.stats import distinct_log, label_totals
 from labelwatch.plans import load, scoring, streams
 from labelwatch.sinks import prediction_log
 from labelwatch.sinks.stats_store import StatsStore
-from labelwatch.sinks.topic import write_topic
+from labelwatch.sinks.topic import stream_topic, write_topic
 from labelwatch.streaming import ingest, monitor
 
 
@@ -63,12 +63,23 @@ def test_watermark_windows_do_not_depend_on_batch_sizes(spark, data_dir, work_di
     assert results[0] == results[1] and results[0]
 
 
-def test_keyed_log_replay_is_idempotent(spark, data_dir, work_dir):
-    rows = load(spark, f"{data_dir}/odd", "prediction_history").where(F.col("request_id").isNotNull())
-    prediction_log.write_batch(f"{work_dir}/log", 5, rows)
-    first = sorted(tuple(r) for r in prediction_log.read_keyed(spark, f"{work_dir}/log").collect())
-    prediction_log.write_batch(f"{work_dir}/log", 5, rows)
-    assert sorted(tuple(r) for r in prediction_log.read_keyed(spark, f"{work_dir}/log").collect()) == first
+def test_keyed_log_holds_one_row_per_id_and_ignores_replays(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(prediction_log.KeyedLog, "FOLD_AFTER", 3)
+    log = prediction_log.KeyedLog(spark, f"{work_dir}/keyed")
+    assert log.read().count() == 0
+    part = lambda b: spark.createDataFrame(
+        [(i, b, f"p{b}", float(b), "/x") for i in range(b, b + 5)] + [(None, b, "bad_request", 0.0, None)], prediction_log.KEYED)
+    rows = lambda: sorted((r.request_id, r.batch_id) for r in log.read().collect())
+    for batch in range(8):
+        log.merge(batch, part(batch))
+        once = rows()
+        assert once == [(i, min(i, batch)) for i in range(batch + 5)]
+        log.merge(batch, part(batch))
+        assert rows() == once
+    log.fold()
+    version = log._version()
+    assert version == 7 and spark.read.parquet(f"{log.root}/version={version}").count() == 12
+    assert not prediction_log.committed_folders(spark, log._since(version))
 
 
 def test_progress_recorder_feeds_the_throughput_report(spark, data_dir, work_dir):
@@ -118,7 +129,7 @@ def test_stream_reading_files_from_storage_equals_corpus_table(spark, work_dir):
     totals = []
     for name, corpus in (("table", spark.createDataFrame(files, "path string, content binary")), ("storage", None)):
         store = StatsStore(spark, f"{work_dir}/store-{name}").init()
-        run_scoring_stream(spark, f"{work_dir}/topic", corpus, stand_in_model(), store,
+        run_scoring_stream(spark, stream_topic(spark, f"{work_dir}/topic"), corpus, stand_in_model(), store,
                            f"{work_dir}/log-{name}", f"{work_dir}/ckpt-{name}")
         totals.append(_sorted(store.totals()))
     assert totals[0] == totals[1]
@@ -174,7 +185,7 @@ def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_
 
         for _ in range(len(stops) + 1):
             try:
-                run_scoring_stream(spark, f"{work_dir}/topic", files, stand_in_model(), store,
+                run_scoring_stream(spark, stream_topic(spark, f"{work_dir}/topic"), files, stand_in_model(), store,
                                    f"{work_dir}/{name}/log", f"{work_dir}/{name}/ckpt",
                                    interrupt=interrupt, compact_every=compact_every)
                 break
@@ -188,3 +199,26 @@ def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_
     assert plain.snapshot_batch() is None
     assert compacted.snapshot_batch() is not None and compacted.snapshot_batch() % 2 == 1
     assert _sorted(compacted.totals()) == _sorted(plain.totals())
+
+
+def test_reports_run_on_the_log_that_the_stream_writes(spark, work_dir):
+    """Made-up messages on two days; any stream with the topic's columns can be scored."""
+    from labelwatch.operators import monitoring
+    from labelwatch.operators.models import stand_in_model
+    from labelwatch.sinks.batches import read_committed
+    from labelwatch.streaming.scoring import run_scoring_stream
+
+    rows = [(n, f"2026-03-0{1 + n % 2} 10:00:00", v) for n, v in enumerate([b'[1, "/a"]', b'[2, "/b"]', b"oops", b'[3, "/a"]', b"[4]"])]
+    spark.createDataFrame(rows, "offset long, time string, value binary").write.parquet(f"{work_dir}/broker")
+    stream = spark.readStream.schema("offset long, time string, value binary").parquet(f"{work_dir}/broker").select(
+        F.col("offset").alias("msg_offset"), F.col("time").cast("timestamp").alias("msg_ts"), "value")
+    files = spark.createDataFrame([("/a", b"short")], "path string, content binary")
+    store = StatsStore(spark, f"{work_dir}/store").init()
+    run_scoring_stream(spark, stream, files, stand_in_model(), store, f"{work_dir}/log", f"{work_dir}/ckpt")
+    log = read_committed(spark, f"{work_dir}/log")
+    bad = {r.msg_offset: (r.reason, bytes(r.bad_message)) for r in log.where("reason is not null").collect()}
+    assert bad == {2: ("invalid_json", b"oops"), 4: ("short_array", b"[4]")}
+    shares = {(str(r.window_start)[:10], r.prediction): r.share_delta for r in monitoring.label_drift(log).collect()}
+    assert shares[("2026-03-02", "tf_error")] == pytest.approx(1 / 2 - 1 / 3)
+    assert sum(r.n_rows for r in monitoring.hourly_error_rate(log).collect()) == 5
+    assert sum(r.n_rows for r in monitoring.delay_goal_compliance(log).collect()) == 5
