@@ -15,11 +15,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwatch.llm.batches import pieces
-from labelwatch.llm.wordhash import mix, owners, windows, words
+from labelwatch.llm.wordhash import owners, windows, words
 
 #: For any two positions there is a shift below the period that brings both into the cover.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -27,12 +28,9 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 LOCAL_BYTES = 16 << 20
 
 
-def _spread(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Groups for rows that need no comparison, so that they are dealt out evenly."""
-    return mix(keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64))
-
-
 def _rows(group: np.ndarray, key: np.ndarray, at: np.ndarray, run: np.ndarray) -> pa.RecordBatch:
+    """Rows for the shuffle. Those that need no comparison are grouped by their document, which
+    deals them out evenly and compresses better than a hash."""
     return pa.RecordBatch.from_arrays(
         [pa.array(group.view(np.int64)), pa.array(key), pa.array(at.astype(np.int32)), pa.array(run.astype(np.int32))],
         ["group", "key", "at", "run"],
@@ -52,13 +50,14 @@ def _anchors(length: int):
             left = found.first[owner + 1] - np.arange(len(owner))
             usable = np.isin(at % PERIOD, COVER) & (left >= size) & (at + left >= length)
             here = np.flatnonzero(usable[: max(0, len(owner) - size + 1)])
-            group = windows(found.hash, size)[here]
-            key, at = batch.column("key").to_numpy()[owner[here]], at[here]
+            # Anchors only point to places to compare, so seven bytes of the hash are enough.
+            group = windows(found.hash, size)[here] >> np.uint64(8)
+            key, at = pc.fill_null(batch.column("key"), 0).to_numpy()[owner[here]], at[here]
             _, first, which, count = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
             alone = count[which] == 1
             yield _rows(group[alone], key[alone], at[alone], np.zeros(alone.sum()))
             twice = ~alone
-            yield _rows(_spread(key[twice], at[twice]), key[twice], at[twice], np.ones(twice.sum()))
+            yield _rows(key[twice], key[twice], at[twice], np.ones(twice.sum()))
             tell = first[count > 1]
             yield _rows(group[tell], key[tell], at[tell], np.full(len(tell), -1))
 
@@ -83,7 +82,7 @@ def _windows(length: int):
             held = np.cumsum(np.bincount(begin, minlength=n + 1) - np.bincount(place + 1, minlength=n + 1))[:n] > 0
             here = np.flatnonzero(held & (found.first[owner + 1] - np.arange(n) >= length))
             group = windows(found.hash, length)[here]
-            key, at = batch.column("key").to_numpy()[owner[here]], here - found.first[owner[here]]
+            key, at = pc.fill_null(batch.column("key"), 0).to_numpy()[owner[here]], here - found.first[owner[here]]
             order = np.lexsort((at, key, group))
             opens = np.concatenate([[True], group[order][1:] != group[order][:-1]])[: len(order)]
             leader = order[np.flatnonzero(opens)][np.cumsum(opens) - 1]
@@ -95,7 +94,7 @@ def _windows(length: int):
             begins = np.flatnonzero(np.concatenate([[True], (np.diff(again) != 1) | (np.diff(owner[again]) != 0)])[: len(again)])
             long = np.diff(np.append(begins, len(again)))
             key, at = key[repeat][begins], at[repeat][begins]
-            yield _rows(_spread(key, at), key, at, long)
+            yield _rows(key, key, at, long)
 
     return run
 
