@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwatch.llm.batches import pieces
-from labelwatch.llm.tokens import WordCoder
+from labelwatch.llm.tokens import word_coder
 from labelwatch.session import checkpoint_root
 
 #: Pieces longer than this share of a sequence are grouped.
@@ -52,8 +52,8 @@ def token_pieces(
         definition = file.read()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(definition)
-        for batch in pieces(batches, size=16 << 20):
+        coder = word_coder(definition)
+        for batch in pieces(batches, size=8 << 20):
             flat, first = coder.encode(batch.column("text"))
             rows, ids = [], []
             for n, (low, high) in enumerate(zip(first, first[1:])):

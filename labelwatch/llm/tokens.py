@@ -5,6 +5,7 @@ For tokenizers that drop white space, so that a text's ids are those of its word
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -34,20 +35,24 @@ class WordCoder:
         self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _encode_words(self, found: list[str]) -> list[list[int]]:
-        out = []
-        for low in range(0, len(found), 1000):
-            part = found[low : low + 1000]
-            ids = np.array(self._encode(f" {_BETWEEN} ".join(part)), np.uint32)
-            cuts = np.flatnonzero(ids == self.between[0])
+    def _encode_words(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each has."""
+        ids, counts = [], []
+        for low in range(0, len(found), 100):
+            part = found[low : low + 100]
+            own = self._encode(f" {_BETWEEN} ".encode().join(part).decode())
+            cuts = np.flatnonzero(own == self.between[0])
             if len(self.between) == 1 and len(cuts) == len(part) - 1:
-                out += [x[1 if n else 0 :] for n, x in enumerate(np.split(ids, cuts))]
+                ids.append(np.delete(own, cuts))
+                counts.append(np.diff(cuts, prepend=-1, append=len(own)) - 1)
             else:  # a word holds the mark itself
-                out += [np.array(self._encode(word), np.uint32) for word in part]
-        return out
+                alone = [self._encode(word.decode()) for word in part]
+                ids += alone
+                counts.append(np.array([len(a) for a in alone]))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin; one more entry closes the last."""
@@ -58,19 +63,24 @@ class WordCoder:
         known[known] = self.hashes[at[known]] == distinct[known]
         if not known.all():
             new = sample[~known]
-            data = found.data.tobytes()
-            ids = self._encode_words([data[a:b].decode() for a, b in zip(found.start[new].tolist(), found.end[new].tolist())])
-            if len(self.hashes) + len(new) > MOST_WORDS and known.any():
+            if len(self.hashes) + len(new) > MOST_WORDS and len(self.hashes):
                 self._forget()
                 return self.encode(texts)
-            count = np.fromiter(map(len, ids), np.int64, len(ids))
+            data = found.data.tobytes()
+            ids, count = self._encode_words([data[a:b] for a, b in zip(found.start[new].tolist(), found.end[new].tolist())])
             hashes = np.concatenate([self.hashes, distinct[~known]])
-            order = np.argsort(hashes)
+            order = np.argsort(hashes, kind="stable")
             first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
             self.hashes, self.first, self.count = hashes[order], first[order], np.concatenate([self.count, count])[order]
-            self.ids = np.concatenate([self.ids, *ids])
+            self.ids = np.concatenate([self.ids, ids])
             at = np.searchsorted(self.hashes, distinct)
         first, count = self.first[at][place], self.count[at][place]
         before = np.concatenate([[0], np.cumsum(count)])
         flat = self.ids[np.repeat(first - before[:-1], count) + np.arange(before[-1])]
         return flat, before[found.first]
+
+
+@functools.lru_cache(maxsize=1)
+def word_coder(definition: str) -> WordCoder:
+    """The coder of this process: later tasks of a Python worker know the words of earlier ones."""
+    return WordCoder(definition)
