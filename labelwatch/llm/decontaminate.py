@@ -154,8 +154,8 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, overlap: float
             most = np.bincount(block[held], reach[place[held]], minlength=blocks.sum())
             near = np.flatnonzero(most[:-1] + most[1:] >= least.min())
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for low in range(0, len(near), 4096):
-                for passage, n in _candidates(near[low : low + 4096], block, place, in_basis, latent, least):
+            for low in range(0, len(near), 1024):
+                for passage, n in _candidates(near[low : low + 1024], block, place, in_basis, latent, least):
                     text = int(np.searchsorted(first_block, passage, side="right")) - 1
                     item = items.words[n]
                     at = found.first[text] + (passage - first_block[text]) * BLOCK
@@ -189,8 +189,15 @@ def _candidates(near, block, place, in_basis, latent, least) -> Iterator[tuple[i
     owner, word = once // len(in_basis), once % len(in_basis)
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     if len(starts):
-        scores = np.add.reduceat(in_basis[word], starts, axis=0) @ latent.T
-        for row, n in zip(*np.nonzero(scores >= least)):
+        # The first words of all passages are added up, then the second ones, longest passages first.
+        lengths = np.diff(starts, append=len(word))
+        longest = np.argsort(-lengths, kind="stable")
+        starts, lengths = starts[longest], lengths[longest]
+        sums = in_basis[word[starts]]
+        for k in range(1, lengths[0]):
+            longer = np.searchsorted(-lengths, -k)
+            sums[:longer] += in_basis[word[starts[:longer] + k]]
+        for row, n in zip(*np.nonzero(sums @ latent.T >= least)):
             yield int(near[owner[starts[row]]]), int(n)
 
 
