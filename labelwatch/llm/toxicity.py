@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelwatch.llm.batches import pieces
+
 #: Digits and signs written for letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -104,7 +106,7 @@ def _terms(text: str) -> set[str]:
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents of a batch hold each term, by label."""
-    for batch in batches:
+    for batch in pieces(batches):
         counts = (Counter(), Counter())
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             counts[toxic].update(_terms(text))
@@ -168,7 +170,7 @@ def _middle(rows: DataFrame, lexicon: Lexicon) -> float:
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon)
-        for batch in batches:
+        for batch in pieces(batches):
             folded = [fold(t) for t in batch.column("text").to_pylist()]
             found = pa.array([matcher.weight(t) / _length(t.count(" ")) for t in folded], pa.float64())
             yield pa.RecordBatch.from_arrays([found, batch.column("toxic")], ["found", "toxic"])
@@ -198,6 +200,6 @@ def _scorer(lexicon: Lexicon):
     def score(texts: pa.Array) -> pa.Array:
         if not matchers:
             matchers.append(Matcher(lexicon))
-        return pa.array([matchers[0].score(t) for t in texts.to_pylist()], pa.float64())
+        return pa.array([matchers[0].score(t.as_py()) for t in texts], pa.float64())
 
     return score
