@@ -1,11 +1,12 @@
 """Find benchmark items in documents, word for word or rephrased.
 
-Benchmark items and passages of documents are compared as TF-IDF vectors in a latent space: a
-randomised singular value decomposition of the items, computed across the cluster. What of a
-passage lies outside that space can't make it similar to any item. A passage is a candidate for
-an item if it has enough of the item's weight, which is the same as a least cosine for the
-two lengths. Candidates are then read: the longest common subsequence of words must cover most of
-the item, and if the item has an answer, the passage must contain it.
+Benchmark items are cut into parts that fit into a passage, however long an item is. Parts and
+passages of documents are compared as TF-IDF vectors in a latent space: a randomised singular
+value decomposition of the parts, computed across the cluster. What of a passage lies outside that
+space can't make it similar to any part. A passage is a candidate for an item if it has enough of
+the weight of one of its parts, which is the same as a least cosine for the two lengths.
+Candidates are then read: the longest common subsequence of words must cover most of the whole
+item, and if the item has an answer, the text there must contain it.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from pyspark.sql import functions as F
 from labelwatch.llm.batches import pieces
 from labelwatch.llm.wordhash import Words, owners, words
 
-#: Words in a block; a passage is two blocks, and the next passage begins one block later.
+#: Words in a block; a passage is two blocks, and the next passage begins one block later. So any
+#: run of one block's length, such as a part of an item, lies within a passage.
 BLOCK = 32
-#: Dimensions of the latent space, and passes over the items to find it.
-RANK, PASSES = 256, 3
-#: Share of an item's weight that a candidate passage has.
+#: Passes over the parts to find the latent space.
+PASSES = 3
+#: Share of a part's weight that a candidate passage has.
 CANDIDATE = 0.5
-#: Items searched in one pass over the documents; what is sent to every task stays below about 100 MB.
-ITEMS_AT_ONCE = 2_000
+#: Parts searched in one pass over the documents. The latent space has a dimension for each, since in a
+#: smaller one some exact copies seem too far away; what is sent to every task stays below about 100 MB.
+PARTS_AT_ONCE = 512
 
 
 class Items(NamedTuple):
@@ -71,6 +74,16 @@ def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, -1)
 
 
+def _parts(items: Items) -> list[tuple[int, int, np.ndarray]]:
+    """Each part's item, its first word there, and the places of its words in the vocabulary. The last
+    part of a long item is as long as the others and overlaps the one before."""
+    return [
+        (n, start, _places(items.vocabulary, item[start : start + BLOCK]))
+        for n, item in enumerate(items.words)
+        for start in [*range(0, len(item) - BLOCK, BLOCK), max(0, len(item) - BLOCK)]
+    ]
+
+
 def word_weights(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """Inverse frequency weights of the vocabulary, from all words of all documents (column ``text``)."""
     size = len(vocabulary)
@@ -90,16 +103,16 @@ def word_weights(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.log((counts.sum() + 1) / (counts[1:] + 1)) + 1e-3
 
 
-def latent_basis(spark, items: Items, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """An orthonormal basis (words x rank) of the space in which the items differ most.
+def latent_basis(spark, items: Items, weights: np.ndarray) -> np.ndarray:
+    """An orthonormal basis (words x rank) of the space that the items' parts span.
 
-    Each pass multiplies the items' matrix with the basis so far, one slice of items in a task;
+    Each pass multiplies the parts' matrix with the basis so far, one slice of parts in a task;
     the sums meet in a tree.
     """
-    rank = min(rank, len(items.ids), len(items.vocabulary))
+    places = [place for _, _, place in _parts(items)]
+    rank = min(len(places), len(items.vocabulary))
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((len(weights), rank)))[0]
-    slices = max(1, len(items.ids) // 500)
-    places = [_places(items.vocabulary, t) for t in items.words]
+    slices = max(1, len(places) // 500)
     rows = spark.sparkContext.parallelize(places, slices).glom()
     for _ in range(PASSES):
         shared = spark.sparkContext.broadcast(basis)
@@ -136,7 +149,9 @@ def _contains(passage: np.ndarray, answer: np.ndarray) -> bool:
 def _search(items: Items, weights: np.ndarray, basis: np.ndarray, overlap: float):
     """Candidates of each batch, and the check of each."""
     in_basis = (weights[:, None] * basis).astype(np.float32)
-    latent = np.stack([in_basis[_places(items.vocabulary, t)].sum(axis=0) for t in items.words])
+    parts = _parts(items)
+    latent = np.stack([in_basis[place].sum(axis=0) for _, _, place in parts])
+    parts = [(n, start) for n, start, _ in parts]
     least = CANDIDATE * (latent**2).sum(axis=1)
     reach = weights**2 * items.most
 
@@ -154,12 +169,19 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, overlap: float
             most = np.bincount(block[held], reach[place[held]], minlength=blocks.sum())
             near = np.flatnonzero(most[:-1] + most[1:] >= least.min())
             best: dict[tuple[int, int], tuple[float, int]] = {}
+            read = set()
             for low in range(0, len(near), 1024):
-                for passage, n in _candidates(near[low : low + 1024], block, place, in_basis, latent, least):
+                for passage, part in sorted(_candidates(near[low : low + 1024], block, place, in_basis, latent, least)):
                     text = int(np.searchsorted(first_block, passage, side="right")) - 1
+                    n, start = parts[part]
                     item = items.words[n]
                     at = found.first[text] + (passage - first_block[text]) * BLOCK
-                    a, b = max(found.first[text], at - len(item)), min(found.first[text + 1], at + 2 * BLOCK + len(item))
+                    # Parts of one copy lead to the same place, which is read once.
+                    begin = int(at - start)
+                    if (text, n, begin) in read:
+                        continue
+                    read.add((text, n, begin))
+                    a, b = max(found.first[text], begin - len(item)), min(found.first[text + 1], begin + 2 * BLOCK + len(item))
                     share = common_words(item, found.hash[a:b]) / len(item)
                     if share >= overlap and share > best.get((text, n), (0,))[0] and _contains(found.hash[a:b], items.answers[n]):
                         best[text, n] = share, int(at - found.first[text])
@@ -177,7 +199,7 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, overlap: float
 
 
 def _candidates(near, block, place, in_basis, latent, least) -> Iterator[tuple[int, int]]:
-    """Pairs of passage (its first block) and item that share enough weight."""
+    """Pairs of passage (its first block) and part that share enough weight."""
     low, high = np.searchsorted(block, near), np.searchsorted(block, near + 2)
     size = high - low
     word = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -220,7 +242,8 @@ def find_benchmark_items(
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind, item_kind = rows.schema["key"].dataType.simpleString(), benchmark.schema[item].dataType
-    slices = 1 + benchmark.count() // ITEMS_AT_ONCE
+    parts = benchmark.agg(F.sum(1 + F.regexp_count(item_text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) / BLOCK)).first()[0]
+    slices = 1 + int(parts or 0) // PARTS_AT_ONCE
     found = documents.sparkSession.createDataFrame([], f"{key} {kind}, {item} {item_kind.simpleString()}, near_word long, overlap double")
     for n in range(slices):
         part = benchmark.where(F.pmod(F.xxhash64(item, item_text), F.lit(slices)) == n)

@@ -32,6 +32,18 @@ def test_finds_verbatim_and_changed_items_only(spark):
     assert {r.doc_id: r.item_id for r in rows} == planted and len(rows) == len(planted)
 
 
+def test_finds_long_items_word_for_word(spark):
+    long = [" ".join(sentences(seed, 40, 40)).split()[:size] for seed, size in ((21, 33), (22, 130), (23, 300), (24, 1000))]
+    texts = sentences(25, 20, 200)
+    for n, item in enumerate(long):
+        texts[4 * n] = " ".join([texts[4 * n], *item, texts[4 * n + 1]])
+    # Half of an item is too little.
+    texts[19] = " ".join(long[2][:150])
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(long)], "item_id long, text string")
+    rows = find_benchmark_items(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in rows) == [(12 * n + 1, n, 1.0) for n in range(4)]
+
+
 def test_answers_must_be_there(spark):
     item = " ".join(f"question{n}" for n in range(20))
     docs = table(spark, [f"{item} the answer is forty two", f"{item} the answer is unknown"])
