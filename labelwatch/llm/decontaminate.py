@@ -41,7 +41,6 @@ class Items(NamedTuple):
     words: list[np.ndarray]  #: hashes of each item's words
     answers: list[np.ndarray]  #: hashes of each answer's words; empty without one
     vocabulary: np.ndarray  #: hashes of all distinct words, sorted
-    most: np.ndarray  #: how often a single item holds each of them, at most
 
 
 def _words(texts: pa.Array) -> Words:
@@ -60,12 +59,7 @@ def read_items(benchmark: DataFrame, item: str, text: str, answer: str | None) -
     texts = [texts[n] for n in keep]
     answers = _folded([rows[n][2] for n in keep]) if answer else [np.zeros(0, np.uint64)] * len(keep)
     vocabulary = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]))
-    most = np.zeros(len(vocabulary))
-    for t in texts:
-        own, count = np.unique(t, return_counts=True)
-        at = np.searchsorted(vocabulary, own)
-        most[at] = np.maximum(most[at], count)
-    return Items([rows[n][0] for n in keep], texts, answers, vocabulary, most)
+    return Items([rows[n][0] for n in keep], texts, answers, vocabulary)
 
 
 def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -75,10 +69,11 @@ def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _parts(items: Items) -> list[tuple[int, int, np.ndarray]]:
-    """Each part's item, its first word there, and the places of its words in the vocabulary. The last
-    part of a long item is as long as the others and overlaps the one before."""
+    """Each part's item, its first word there, and the places of its words in the vocabulary. A word
+    counts once in a part, as in a passage. The last part of a long item is as long as the others
+    and overlaps the one before."""
     return [
-        (n, start, _places(items.vocabulary, item[start : start + BLOCK]))
+        (n, start, np.unique(_places(items.vocabulary, item[start : start + BLOCK])))
         for n, item in enumerate(items.words)
         for start in [*range(0, len(item) - BLOCK, BLOCK), max(0, len(item) - BLOCK)]
     ]
@@ -153,7 +148,7 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, overlap: float
     latent = np.stack([in_basis[place].sum(axis=0) for _, _, place in parts])
     parts = [(n, start) for n, start, _ in parts]
     least = CANDIDATE * (latent**2).sum(axis=1)
-    reach = weights**2 * items.most
+    reach = weights**2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -44,6 +44,16 @@ def test_finds_long_items_word_for_word(spark):
     assert sorted((r.doc_id, r.item_id, r.overlap) for r in rows) == [(12 * n + 1, n, 1.0) for n in range(4)]
 
 
+def test_finds_items_that_repeat_a_rare_word(spark):
+    item = sentences(31, 20, 60)[0].split()[:22]
+    for n in range(8):
+        item.insert(3 * n, "zymurgy")
+    texts = sentences(32, 10, 200)
+    texts[5] = " ".join([texts[5], *item, texts[6]])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.overlap) for r in find_benchmark_items(table(spark, texts), benchmark).collect()] == [(16, 1.0)]
+
+
 def test_answers_must_be_there(spark):
     item = " ".join(f"question{n}" for n in range(20))
     docs = table(spark, [f"{item} the answer is forty two", f"{item} the answer is unknown"])
