@@ -1,6 +1,6 @@
 """Find licence notices in documents: exact containment search for notice templates.
 
-Text blocks are lines. A block matches a template if it holds at least ``threshold`` of the
+Text blocks are lines, and what stands around each line break, since notices wrap. A block matches a template if it holds at least ``threshold`` of the
 template's distinct words. The join is exact and needs few candidates: a template's words are
 ordered by how often they occur in the corpus, rarest first, and a block that reaches the
 threshold must hold one of the first few (the prefix). Short blocks drop out by length, and the
@@ -40,6 +40,9 @@ TEMPLATES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution International License"),
 ]
 
+#: Lines on each side of a line break that a wrapped notice may cover.
+WRAPPED = 8
+
 #: Characters that separate words, A-Z being word characters as a-z are.
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -81,6 +84,19 @@ def _tokens(line: str) -> list[str]:
     return list(dict.fromkeys(words))
 
 
+def _blocks(lines: str, reach: int) -> Column:
+    """Structs of ``block``, ``line`` and ``rest``: each line, and for each line break the ``reach``
+    characters before and after it."""
+    near = lambda i, offsets, cut: F.concat_ws("\n", *[cut(F.get(lines, i + k), F.lit(reach)) for k in offsets])
+    line = lambda text, i: F.struct(i.alias("block"), text.alias("line"), F.lit(None).cast("string").alias("rest"))
+    around = lambda text, i: F.struct(
+        i.alias("block"),
+        F.right(near(i, range(1 - WRAPPED, 1), F.right), F.lit(reach)).alias("line"),
+        F.left(near(i, range(1, WRAPPED + 1), F.left), F.lit(reach)).alias("rest"),
+    )
+    return F.concat(F.transform(lines, line), F.transform(F.slice(lines, 1, F.size(lines) - 1), around))
+
+
 def matching_blocks(
     documents: DataFrame,
     key: str = "doc_id",
@@ -88,10 +104,11 @@ def matching_blocks(
     templates: list[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.9,
 ) -> DataFrame:
-    """Every line that holds at least ``threshold`` of a template's words.
+    """Every line that holds at least ``threshold`` of a template's words, and every line break around
+    which they stand if neither side holds enough of them alone.
 
-    Returns ``key``, ``block`` (line number from 0), ``line``, ``template`` (its number),
-    ``label`` and ``containment``. Null and empty texts have no match; repeated lines and
+    Returns ``key``, ``block`` (line number from 0; of the line before the break), ``line`` (or the
+    text around the break), ``template`` (its number), ``label`` and ``containment``. Null and empty texts have no match; repeated lines and
     documents each match. ``templates`` is a short list that the caller gives; it is broadcast.
     """
     spark = documents.sparkSession
@@ -114,18 +131,25 @@ def matching_blocks(
     table = spark.createDataFrame(rows, "word string, at int, template int, label string, words array<string>, least int")
 
     rare = _any_of(sorted(prefixes))
+    # Comment marks and indentation may double a notice's length.
+    reach = 2 * max((len(line) for _, line in templates), default=0)
+    words_of = lambda c: F.array_distinct(F.transform(F.regexp_extract_all(c, F.lit(_any_of(vocabulary)), 0), F.lower))
     blocks = (
         documents.where(F.regexp_like(text, F.lit(rare)))
-        .select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n", -1)).alias("block", "line"))
-        .where(F.regexp_like("line", F.lit(rare)))
-        .withColumn("held", F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(_any_of(vocabulary)), 0), F.lower)))
+        .select(F.col(key).alias("key"), F.split(text, "\n", -1).alias("lines"))
+        .select("key", F.inline(_blocks("lines", reach)))
+        .withColumn("both", F.concat_ws("\n", "line", "rest"))
+        .where(F.regexp_like("both", F.lit(rare)))
+        .withColumn("held", words_of("both"))
     )
     shared = F.array_intersect("words", "held")
+    too_few = lambda side: F.size(F.array_intersect("words", words_of(side))) < F.col("least")
     return (
         blocks.select("*", F.explode("held").alias("word"))
         .join(F.broadcast(table), "word")
         # The length filter, then the positional one: words before `at` are not in the block if this is the first shared one.
         .where((F.size("held") >= F.col("least")) & (F.size("words") - F.col("at") >= F.col("least")))
         .where((F.element_at(shared, 1) == F.col("word")) & (F.size(shared) >= F.col("least")))
-        .select(F.col("key").alias(key), "block", "line", "template", "label", (F.size(shared) / F.size("words")).alias("containment"))
+        .where(F.col("rest").isNull() | (too_few("line") & too_few("rest")))
+        .select(F.col("key").alias(key), "block", F.col("both").alias("line"), "template", "label", (F.size(shared) / F.size("words")).alias("containment"))
     )

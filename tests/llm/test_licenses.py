@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -32,3 +33,20 @@ def test_blocks_match_brute_force(spark):
                     want.add((n * 3 + 1, block, t))
     got = matching_blocks(table(spark, TEXTS), threshold=0.6).collect()
     assert len(got) == len(want) and {(r.doc_id, r.block, r.template) for r in got} == want
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
+
+def test_wrapped_notices_are_found(spark):
+    narrow = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(text, 24))
+    notices = [("mit", MIT), ("bsd", BSD), ("mit", narrow(MIT)), ("bsd", narrow(BSD))]
+    texts = [f"Copyright\n\n{notice}\n\nmore" for _, notice in notices]
+    # The words are there, but far from each other.
+    texts.append(BSD.replace("\n", " x" * 500 + "\n" + "x " * 500))
+    got = {(r.doc_id, r.label) for r in matching_blocks(table(spark, texts)).collect()}
+    assert got == {(3 * n + 1, label) for n, (label, _) in enumerate(notices)}
