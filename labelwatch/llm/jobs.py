@@ -79,7 +79,7 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint every document, and again with its last third replaced by the head of the next
     document, to see how well fingerprints tell edits from other texts. For every twentieth
-    document ``n_near`` counts the other documents within three bits."""
+    document ``n_near`` counts the other documents as near as slightly edited copies are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -100,7 +100,7 @@ def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         .mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
         .checkpoint()
     )
-    near = simhash.count_near(prints, F.col("doc_id") % 20 == 0)
+    near = simhash.count_near(prints, F.col("doc_id") % 20 == 0, radius=simhash.EDITED)
     return prints.join(near, "doc_id", "left")
 
 

@@ -4,9 +4,9 @@ Every term of a text (a pair of adjacent words, and the last word) votes with it
 of 128 bits, as often as it occurs; the majority decides the bit. Texts that share most terms
 get fingerprints that differ in few bits.
 
-For the search a fingerprint is cut into one block more than bits may differ, so that two near
-fingerprints agree in at least one block. There is a table for each block, and only equal blocks
-are compared.
+For the search a fingerprint is cut into more than half as many blocks as bits may differ, so that
+two near fingerprints differ in at most one bit of some block. There is a table for each block, where
+a query looks up its own block and all those that differ from it in one bit.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from labelwatch.llm.batches import pieces
 from labelwatch.llm.wordhash import mix, windows, words
 
 BITS = 128
+#: Bits in which the fingerprints of a text and of a slightly edited copy differ at most, mostly.
+EDITED = 11
 #: For each byte its eight bits as the eight bytes of an integer, so that one sum counts eight votes.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).copy().view(np.uint64)[:, 0]
 
@@ -81,28 +83,45 @@ def count_near(prints: DataFrame, queries: Column, radius: int = 3, key: str = "
     Equal fingerprints are searched once, however many rows share one. Null fingerprints are
     near nothing.
     """
-    digits = BITS // 4
-    cuts = [digits * i // (radius + 1) for i in range(radius + 2)]
-    block = lambda c, i: F.substring(c, cuts[i] + 1, cuts[i + 1] - cuts[i])
+    digits, tables = BITS // 4, radius // 2 + 1
+    cuts = [digits * i // tables for i in range(tables + 1)]
     kinds = (
         prints.where(F.col(fingerprint).isNotNull())
         .groupBy(F.col(fingerprint).alias("print"))
         .agg(F.count("*").alias("rows"), F.max(queries.cast("int")).alias("asked"))
+        .select("*", F.array(*_quarters("print")).alias("bits"))
     )
-    tables = lambda df, name: df.select(
-        "*", F.posexplode(F.array(*[block(name, i) for i in range(radius + 1)])).alias("table", "block")
+    block = lambda i: F.substring("print", cuts[i] + 1, cuts[i + 1] - cuts[i])
+    # Blocks may be longer than an integer, so a digit is exchanged for those that differ in one bit.
+    turned = lambda i: F.array(block(i), *[
+        F.concat(
+            F.substring("print", cuts[i] + 1, at - cuts[i]),
+            F.translate(F.substring("print", at + 1, 1), "0123456789abcdef", "".join(f"{d ^ bit:x}" for d in range(16))),
+            F.substring("print", at + 2, cuts[i + 1] - at - 1),
+        )
+        for at in range(cuts[i], cuts[i + 1]) for bit in (1, 2, 4, 8)
+    ])
+    asked = (
+        kinds.where("asked = 1")
+        .select(F.col("print").alias("query"), F.col("bits").alias("query_bits"), F.posexplode(F.array(*map(turned, range(tables)))).alias("table", "blocks"))
+        .select("query", "query_bits", "table", F.explode("blocks").alias("block"))
     )
-    asked = tables(kinds.where("asked = 1").select(F.col("print").alias("query")), "query")
-    all_prints = tables(kinds.select("print", "rows"), "print")
-    differ = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(_quarters("query"), _quarters("print"))), F.lit(0))
-    # A pair that agrees in several blocks counts at the first of them.
-    earlier = lambda i: F.col("table") <= i
+    all_prints = kinds.select("rows", "bits", F.posexplode(F.array(*map(block, range(tables)))).alias("table", "block"))
+
+    def differ(low: int, high: int) -> Column:
+        """Bits that differ between two digits' places."""
+        mask = "0" * low + "f" * (high - low) + "0" * (digits - high)
+        parts = [(q, int(mask[8 * q : 8 * q + 8], 16)) for q in range(4)]
+        bits = lambda q, m: F.bit_count(F.col("query_bits")[q].bitwiseXOR(F.col("bits")[q]).bitwiseAND(F.lit(m).cast("long")))
+        return sum((bits(q, m) for q, m in parts if m), F.lit(0))
+
+    # A pair that meets in several tables counts at the first of them.
     first = F.lit(True)
-    for i in range(radius):
-        first = first & (earlier(i) | (block("query", i) != block("print", i)))
+    for i in range(tables - 1):
+        first = first & ((F.col("table") <= i) | (differ(cuts[i], cuts[i + 1]) > 1))
     near = (
         asked.join(all_prints, ["table", "block"])
-        .where(first & (differ <= radius))
+        .where((differ(0, digits) <= radius) & first)
         .groupBy("query")
         .agg((F.sum("rows") - 1).alias("n_near"))
     )

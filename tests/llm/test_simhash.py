@@ -3,7 +3,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from labelwatch.llm import ordering
-from labelwatch.llm.simhash import count_near, fingerprint_documents, fingerprints, likeness
+from labelwatch.llm.simhash import EDITED, count_near, fingerprint_documents, fingerprints, likeness
 from tests.llm.corpus import ODD, edited, sentences, table
 
 
@@ -36,6 +36,17 @@ def test_search_matches_brute_force(spark):
     assert got == {n: sum(apart(a, b) <= 3 for b in rows) - 1 for n, a in enumerate(rows) if n % 2 == 0}
 
 
+def test_search_finds_edited_texts(spark):
+    texts = [" ".join(" ".join(sentences(seed, 40)).split()[:300]) for seed in range(40, 70)]
+    copies = [" ".join([*t.split()[:150], "changed", *t.split()[151:]]) for t in texts]
+    rows = fingerprints(pa.array(texts + copies))
+    prints = spark.createDataFrame([(n, x.tobytes().hex()) for n, x in enumerate(rows)], "doc_id long, fingerprint string")
+    got = {x.doc_id: x.n_near for x in count_near(prints, F.col("doc_id") < 30, radius=EDITED).collect()}
+    apart = lambda a, b: int(np.unpackbits(a ^ b).sum())
+    assert got == {n: sum(apart(rows[n], b) <= EDITED for b in rows) - 1 for n in range(30)}
+    assert sum(got.values()) >= 27
+
+
 def test_next_text_in_key_order(spark):
     docs = table(spark, ODD + sentences(7, 30)).select(F.col("doc_id").alias("key"), "text")
     for ranges in (1, 6):
