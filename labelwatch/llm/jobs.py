@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwatch.llm import decontaminate, jaccard, licenses, lines, ordering, packing, secrets, sharding, simhash, substrings, toxicity
+from labelwatch.llm import decontaminate, jaccard, licenses, lines, ordering, packing, secrets, sharding, simhash, substrings, toxicity, urls
 from labelwatch.session import checkpoint_root, ship_package
 from labelwatch.tables import read_table
 
+#: Sites to take or to leave, with the beginning of the path.
+SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     ship_package(spark)
@@ -165,3 +168,13 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     return toxicity.score_documents(documents, lexicon).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every address of ``pages`` by the site rules, and where none fits by names that spam sites use."""
+    rules = [(*rule, 1) for rule in SITE_RULES] + [(name, "block", 0) for name in urls.SPAM_SITES]
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, spark.createDataFrame(rules, "pattern string, verdict string, rank int")).select(
+        "page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict",
+        F.when(F.col("rank") == 0, F.col("rule")).alias("spam_name"),
+    )
