@@ -1,8 +1,8 @@
 """Streaming and store jobs over the service's tables.
 
-Each job works in a fresh folder under the session's checkpoint folder: it lays the
-request topic or the prediction log out as a stream source, runs the stream until
-the available input is consumed (``availableNow``), and returns what the sinks hold.
+Each job works in a fresh folder under the session's checkpoint folder: it streams the
+request messages by offset, or the prediction log by batch, until the available input is
+consumed, and returns what the sinks hold.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from labelwatch.session import new_work_dir
 from labelwatch.sinks import prediction_log
 from labelwatch.sinks.batches import read_committed
 from labelwatch.sinks.stats_store import StatsStore
-from labelwatch.sinks.topic import publish_json_requests, read_topic, stream_topic, write_topic
+from labelwatch.sinks.topic import publish_messages, read_messages, stream_messages
+from labelwatch.sources.corpus import ImageCorpus
 from labelwatch.sources.files import visible_files
 from labelwatch.streaming import ingest, monitor
-from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
+from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream, run_times
+from labelwatch.tables import table_path
 
 # Intake cap: 150 messages per second over a 15-second trigger.
 MESSAGES_PER_BATCH = 2250
@@ -33,21 +35,18 @@ COMPACTION_BATCH = 80639
 TOPIC = "inference-requests"
 
 
-def _stage_topic(spark: SparkSession, tables_dir: str, work: str) -> str:
-    topic_dir = f"{work}/topic"
-    write_topic(load(spark, tables_dir, "request_messages"), topic_dir, MESSAGES_PER_BATCH)
-    return topic_dir
 
 
-# Rows per file when an existing prediction log is replayed as a stream.
-LOG_ROWS_PER_SEGMENT = 20000
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request messages as a stream."""
+    load(spark, tables_dir, "request_messages")
+    return stream_messages(spark, table_path(tables_dir, "request_messages"), MESSAGES_PER_BATCH)
 
 
-def _stage_log(spark: SparkSession, tables_dir: str, work: str) -> str:
-    log_dir = f"{work}/log-source"
-    prediction_log.write_log_segments(load(spark, tables_dir, "prediction_history"), log_dir,
-                                      rows_per_segment=LOG_ROWS_PER_SEGMENT)
-    return log_dir
+def _log(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """The prediction log as a stream, batch by batch."""
+    prediction_log.write_in_batch_order(load(spark, tables_dir, "prediction_history"), f"{work}/log-source")
+    return prediction_log.stream_log(spark, f"{work}/log-source")
 
 
 # Request topic --------------------------------------------------------------------
@@ -55,15 +54,13 @@ def _stage_log(spark: SparkSession, tables_dir: str, work: str) -> str:
 def request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request topic as a stream of typed requests (declared schema, checkpointed)."""
     work = new_work_dir(spark, "request-stream")
-    topic_dir = _stage_topic(spark, tables_dir, work)
-    ingest.run_request_stream(spark, topic_dir, f"{work}/requests", f"{work}/checkpoint")
+    ingest.run_request_stream(_messages(spark, tables_dir), f"{work}/requests", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/requests").select("msg_offset", "msg_ts", "request_id", "path", "error")
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> str:
     work = new_work_dir(spark, "ingest")
-    topic_dir = _stage_topic(spark, tables_dir, work)
-    ingest.run_batch_ledger(spark, topic_dir, f"{work}/ledger", f"{work}/checkpoint")
+    ingest.run_batch_ledger(_messages(spark, tables_dir), f"{work}/ledger", f"{work}/checkpoint")
     return f"{work}/ledger"
 
 
@@ -83,8 +80,8 @@ def request_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = load(spark, tables_dir, "image_files").select("path")
     numbered = number_rows(files, ["path"], 1)
     requests = numbered.select("request_id", encode_request(F.col("request_id"), F.col("path")).alias("value"))
-    publish_json_requests(requests, f"{work}/topic", TOPIC, MESSAGES_PER_BATCH)
-    back = decode_requests(read_topic(spark, f"{work}/topic"), keep=())
+    publish_messages(requests, f"{work}/topic", TOPIC)
+    back = decode_requests(read_messages(spark, f"{work}/topic"), keep=())
     return back.select("request_id", "path")
 
 
@@ -94,8 +91,8 @@ def publish_requests(spark: SparkSession, tables_dir: str, start: int = 1) -> Da
     files = visible_files(load(spark, tables_dir, "image_files")).select("path")
     numbered = number_rows(files, ["path"], start)
     requests = numbered.select("request_id", encode_request(F.col("request_id"), F.col("path")).alias("value"))
-    publish_json_requests(requests, f"{work}/topic", TOPIC, MESSAGES_PER_BATCH)
-    back = read_topic(spark, f"{work}/topic")
+    publish_messages(requests, f"{work}/topic", TOPIC)
+    back = read_messages(spark, f"{work}/topic")
     decoded = decode_requests(back, keep=("value",))
     return decoded.select("request_id", "path", F.col("value").cast("string").alias("value"))
 
@@ -104,25 +101,31 @@ def publish_requests(spark: SparkSession, tables_dir: str, start: int = 1) -> Da
 
 def _scoring_setup(spark: SparkSession, tables_dir: str, purpose: str):
     work = new_work_dir(spark, purpose)
-    topic_dir = _stage_topic(spark, tables_dir, work)
     store = StatsStore(spark, f"{work}/store").init()
-    files = load(spark, tables_dir, "image_files")
-    return work, topic_dir, store, files
+    images = ImageCorpus.create(load(spark, tables_dir, "image_files"), f"{work}/images")
+    return work, _messages(spark, tables_dir), store, images
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str, model: ModelSpec | None = None) -> DataFrame:
     """Score the request topic in micro-batches; all-time totals per predicted label."""
-    work, topic_dir, store, files = _scoring_setup(spark, tables_dir, "scoring")
-    run_scoring_stream(spark, stream_topic(spark, topic_dir), files, model or stand_in_model(), store,
-                       f"{work}/log", f"{work}/checkpoint")
+    work, messages, store, images = _scoring_setup(spark, tables_dir, "scoring")
+    run_scoring_stream(spark, messages, images, model or stand_in_model(), store, f"{work}/log", f"{work}/checkpoint")
     return stats.with_confidence(store.totals())
 
 
+def scoring_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the request topic with the deployed model and report how long each micro-batch took."""
+    work, messages, store, images = _scoring_setup(spark, tables_dir, "run-times")
+    run_scoring_stream(spark, messages, images, stored_model(spark, tables_dir, "classifier_current"), store,
+                       f"{work}/log", f"{work}/checkpoint")
+    return run_times(spark, f"{work}/log")
+
+
 def serve_and_monitor_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the request stream with the deployed model and report, from the log that it
     writes, how each label's share shifts from day to day."""
-    work, topic_dir, store, files = _scoring_setup(spark, tables_dir, "serving")
-    run_scoring_stream(spark, stream_topic(spark, topic_dir), files, stored_model(spark, tables_dir, "classifier_current"),
+    work, messages, store, images = _scoring_setup(spark, tables_dir, "serving")
+    run_scoring_stream(spark, messages, images, stored_model(spark, tables_dir, "classifier_current"),
                        store, f"{work}/log", f"{work}/checkpoint")
     return label_drift(read_committed(spark, f"{work}/log")).drop("confidence_delta")
 
@@ -130,7 +133,7 @@ def serve_and_monitor_requests(spark: SparkSession, tables_dir: str) -> DataFram
 def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: ModelSpec | None = None) -> DataFrame:
     """Stop the scoring stream during a store write and after a batch, restart it from
     its checkpoint each time, and report the final totals."""
-    work, topic_dir, store, files = _scoring_setup(spark, tables_dir, "resume")
+    work, _, store, images = _scoring_setup(spark, tables_dir, "resume")
     stops = {(0, "log"), (1, "store")}
 
     def interrupt(batch_id: int, stage: str) -> bool:
@@ -141,7 +144,7 @@ def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: Model
 
     for _ in range(len(stops) + 1):
         try:
-            run_scoring_stream(spark, stream_topic(spark, topic_dir), files, model or stand_in_model(), store,
+            run_scoring_stream(spark, _messages(spark, tables_dir), images, model or stand_in_model(), store,
                                f"{work}/log", f"{work}/checkpoint", interrupt=interrupt)
             break
         except Exception as err:
@@ -154,12 +157,11 @@ def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: Model
 
 def _monitor(spark: SparkSession, tables_dir: str, purpose: str, seed: bool = False, **outputs):
     work = new_work_dir(spark, purpose)
-    log_dir = _stage_log(spark, tables_dir, work)
     store = StatsStore(spark, f"{work}/store").init()
     if seed:
         store.seed(load(spark, tables_dir, "label_stats"))
     roots = {k: f"{work}/{k}" for k, v in outputs.items() if v}
-    monitor.run_monitor_stream(spark, log_dir, store, f"{work}/checkpoint",
+    monitor.run_monitor_stream(spark, _log(spark, tables_dir, work), store, f"{work}/checkpoint",
                                windows_root=roots.get("windows_root"), keyed_log_root=roots.get("keyed_log_root"))
     return work, store, roots
 
@@ -210,7 +212,6 @@ def prediction_log_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def windowed_stats_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily per-label totals by request time with a one-hour watermark (closed windows)."""
     work = new_work_dir(spark, "windows")
-    log_dir = _stage_log(spark, tables_dir, work)
     store = StatsStore(spark, f"{work}/store").init()
-    monitor.run_watermarked_windows(spark, log_dir, f"{work}/out", f"{work}/checkpoint", store=store)
+    monitor.run_watermarked_windows(spark, _log(spark, tables_dir, work), f"{work}/out", f"{work}/checkpoint", store=store)
     return monitor.closed_windows(spark, f"{work}/out")

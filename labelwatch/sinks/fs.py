@@ -57,11 +57,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    fs, p = _fs(spark, path)
-    fs.setTimes(p, int(millis), -1)
-
-
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -2,22 +2,19 @@
 
 ``write_batch`` replaces one batch's part (``batch_id=<n>/``), so a replayed batch
 overwrites its rows. ``KeyedLog`` stores one row per request id, the latest batch
-winning.
-
-``write_log_segments`` lays an existing log out as a stream source: files of whole,
-consecutive batches stamped in batch order, so a file-stream reader replays the log
-in batch-id order and every batch falls entirely inside one micro-batch.
+winning. ``write_in_batch_order`` and ``stream_log`` replay an existing log batch by batch.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labelwatch.operators.monitoring import prediction_log_latest
 from labelwatch.sinks import fs
-from labelwatch.sinks.batches import committed_folders, read_committed
-from labelwatch.sinks.topic import stamp_files_in_order
+from labelwatch.sinks.batches import read_committed
+from labelwatch.sources.ordered import stream_in_order
 from labelwatch.tables import PREDICTION_HISTORY
 
 KEYED = "request_id bigint, batch_id bigint, prediction string, score double, path string"
@@ -33,75 +30,83 @@ def read_log(spark: SparkSession, log_root: str, schema=None) -> DataFrame:
     return rows if rows is not None else spark.createDataFrame([], schema or PREDICTION_HISTORY)
 
 
+class Run(NamedTuple):
+    """The latest rows of the batches ``first`` to ``last``, merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int
+    folder: str
+
+
 class KeyedLog:
-    """The prediction log keyed by request id: a version with one row per id, and the parts
-    of the batches merged since.
+    """The prediction log keyed by request id, in sorted runs on levels.
 
-    A merge writes only the batch's own part, replaced whole if the batch runs again.
-    After ``FOLD_AFTER`` parts they are folded with the version into a new one, hashed by
-    request id. Parts lie below the version that they follow, so a read lists those few
-    and none of the batches before. Batches must come in increasing order.
+    Merging a batch writes only its own rows, as a run of level 0, replaced whole if the batch comes again. As soon
+    as ``FAN_OUT`` runs of a level stand next to each other, they are merged into one of the next level. So each row
+    is written once per level, and there are few levels: four for 4,000 batches. A read takes the fewest runs
+    that cover all batches, at most ``FAN_OUT`` on a level. Runs are sorted by request id, so a filter on
+    request ids reads only the row groups that may hold them.
+
+    Batches come in increasing order. Runs inside a committed larger one are never read again; they are left for
+    the storage's retention rules to delete.
     """
 
-    FOLD_AFTER = 16
+    FAN_OUT = 8
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _version(self) -> int | None:
-        markers = fs.glob(self.spark, f"{self.root}/version=*/_SUCCESS")
-        return max((int(m.split("version=")[1].split("/")[0]) for m in markers), default=None)
-
-    def _since(self, version: int | None) -> str:
-        return f"{self.root}/since={'start' if version is None else version}"
+    def runs(self) -> list[Run]:
+        """The committed runs that no larger one contains, in batch order."""
+        found = []
+        for marker in fs.glob(self.spark, f"{self.root}/run-*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            level, first, last = map(int, folder.rsplit("/run-", 1)[1].split("-"))
+            found.append(Run(first, last, level, folder))
+        widest: list[Run] = []
+        for run in sorted(found, key=lambda run: (run.first, -run.last)):
+            if not widest or run.last > widest[-1].last:
+                widest.append(run)
+        return widest
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Insert new request ids and replace those scored again; merging a batch again
         changes nothing. Rows without a request id are not stored."""
-        version = self._version()
-        if version is not None and batch <= version:
+        runs = self.runs()
+        if any(run.first <= batch <= run.last and run.level for run in runs):
             return
-        write_batch(self._since(version), batch, prediction_log_latest(rows))
-        if len(committed_folders(self.spark, self._since(version))) >= self.FOLD_AFTER:
-            self.fold()
+        self._write(prediction_log_latest(rows), 0, batch, batch)
+        self._merge_levels()
+
+    def _write(self, rows: DataFrame, level: int, first: int, last: int) -> None:
+        ordered = rows.repartitionByRange("request_id").sortWithinPartitions("request_id") if level else rows.coalesce(1).sortWithinPartitions("request_id")
+        ordered.write.mode("overwrite").parquet(f"{self.root}/run-{level}-{first}-{last}")
 
-    def fold(self) -> None:
-        """Write a version that holds every row merged so far."""
-        version = self._version()
-        parts = committed_folders(self.spark, self._since(version))
-        if parts:
-            self.read().repartition("request_id").write.mode("overwrite").parquet(f"{self.root}/version={parts[-1][0]}")
+    def _merge_levels(self) -> None:
+        level = 0
+        while len(same := [run for run in self.runs() if run.level == level]) >= self.FAN_OUT:
+            rows = self.spark.read.schema(KEYED).parquet(*[run.folder for run in same])
+            self._write(prediction_log_latest(rows), level + 1, same[0].first, same[-1].last)
+            level += 1
 
     def read(self) -> DataFrame:
         """One row per request id: ``request_id, batch_id, prediction, score, path``."""
-        version = self._version()
-        parts = [f for _, f in committed_folders(self.spark, self._since(version))]
-        folders = ([] if version is None else [f"{self.root}/version={version}"]) + parts
-        rows = self.spark.read.schema(KEYED)
-        if not folders:
+        runs = self.runs()
+        if not runs:
             return self.spark.createDataFrame([], KEYED)
-        return prediction_log_latest(rows.parquet(*folders)) if parts else rows.parquet(*folders)
+        rows = self.spark.read.schema(KEYED).parquet(*[run.folder for run in runs])
+        return rows if len(runs) == 1 else prediction_log_latest(rows)
 
 
-def write_log_segments(log: DataFrame, folder: str, rows_per_segment: int = 200_000) -> None:
-    """Lay a log out as a stream source: files of whole, consecutive batches, in order.
-
-    Rows are range-partitioned by batch id (every row of a batch lands in the same
-    task, each task holds a contiguous run of batch ids) into about
-    ``rows / rows_per_segment`` files written in parallel, and the files are stamped
-    in batch order.
-    """
-    spark = log.sparkSession
-    total = log.count()
-    n = max(1, -(-total // rows_per_segment))
+def write_in_batch_order(log: DataFrame, folder: str, files: int | None = None) -> None:
+    """Write a log so that each file holds whole, consecutive batches, for :func:`stream_log`. By default the
+    number of files follows the log's size."""
     rows = log.select(*PREDICTION_HISTORY.fieldNames())
-    rows.repartitionByRange(n, "batch_id").sortWithinPartitions("batch_id").write.mode("errorifexists").parquet(folder)
-    stamp_files_in_order(spark, folder, "batch_id")
+    rows.repartitionByRange(*([files] if files else []), "batch_id").sortWithinPartitions("batch_id").write.parquet(folder)
 
 
-def stream_log(spark: SparkSession, folder: str, max_segments_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(PREDICTION_HISTORY)
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_segments_per_trigger)
-            .option("maxFileAge", "3650d")
-            .parquet(folder))
+def stream_log(spark: SparkSession, folder: str, rows_per_trigger: int = 1_000_000) -> DataFrame:
+    """Replay a log in batch order: each batch falls into one micro-batch, which ends with the first row group
+    that reaches ``rows_per_trigger`` rows."""
+    return stream_in_order(spark, folder, "batch_id", PREDICTION_HISTORY, rows=rows_per_trigger)

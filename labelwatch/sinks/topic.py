@@ -1,28 +1,21 @@
-"""The request topic as a folder: an offline stand-in for a one-partition message topic.
-
-A topic folder holds the message table ``topic, topic_partition, msg_offset, msg_ts,
-key, value`` cut into *segments* of consecutive offsets (``segment=<n>/``, one file
-each, at most ``segment_rows`` messages). Segment files are stamped with increasing
-modification times in offset order, as an append-only log's segments would be, so a
-file-stream reader with ``maxFilesPerTrigger`` consumes them in offset order and
-never takes more than ``segment_rows x maxFilesPerTrigger`` messages per micro-batch.
-
-With a real broker the same jobs use Spark's Kafka source and sink instead
-(``format("kafka")``, ``subscribe``, ``startingOffsets``, ``maxOffsetsPerTrigger``);
-those options are documented here but cannot be exercised without a broker.
+"""The request topic: a message broker's, or a table of messages with offsets.
+
+Both give streams and tables of the same columns, ``topic, topic_partition, msg_offset, msg_ts, key, value``, so
+the jobs behind them don't differ. A message table has one partition. Publishing appends to it in one write,
+and a stream reads it by offset (``sources.ordered``). The broker is read and written with Spark's Kafka
+connector, which has to be on the class path.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelwatch.sinks import fs
+from labelwatch.sources.ordered import stream_in_order
 
-TOPIC_SCHEMA = T.StructType([
+MESSAGES = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
@@ -32,100 +25,40 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
-def write_topic(messages: DataFrame, topic_dir: str, segment_rows: int) -> None:
-    """Write messages (with ``msg_offset``) to a topic folder in offset-ordered segments.
-
-    Segment ``n`` holds offsets ``[n x segment_rows, (n + 1) x segment_rows)``; offsets
-    are unique within a partition, so no segment exceeds ``segment_rows`` messages.
-    """
-    spark = messages.sparkSession
-    cols = {f.name for f in messages.schema.fields}
-    rows = messages.select(
-        *[(F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
-          for f in TOPIC_SCHEMA.fields],
-        F.floor(F.col("msg_offset") / segment_rows).cast("bigint").alias("segment"),
-    )
-    write_segments(rows, topic_dir, "msg_offset")
-
-
-def write_segments(rows: DataFrame, folder: str, order_col: str) -> None:
-    """Write rows carrying a ``segment`` column as one file per segment, in order.
-
-    Each segment is written by one task (sorted by ``order_col``), then the segment
-    files are stamped with increasing modification times in segment order.
-    """
-    (rows.repartition("segment").sortWithinPartitions(order_col)
-     .write.mode("errorifexists").partitionBy("segment").parquet(folder))
-    stamp_segments(rows.sparkSession, folder)
-
-
-def stamp_files_in_order(spark: SparkSession, folder: str, order_col: str) -> None:
-    """Stamp the data files of ``folder`` with increasing modification times in the
-    order of the smallest ``order_col`` value each holds.
-
-    One small row per file is computed by a Spark job and brought to the driver, which
-    only sets file times.
-    """
-    firsts = (spark.read.parquet(folder)
-              .groupBy(F.input_file_name().alias("file")).agg(F.min(order_col).alias("first"))
-              .orderBy("first").collect())
-    base = int(time.time() * 1000) - 1000 * (len(firsts) + 1)
-    for i, row in enumerate(firsts):
-        fs.set_modification_time(spark, row["file"], base + 1000 * i)
-
-
-def stamp_segments(spark: SparkSession, folder: str) -> None:
-    """Give segment files increasing modification times in segment order."""
-    files = fs.glob(spark, f"{folder.rstrip('/')}/segment=*/*.parquet")
+# Message tables ------------------------------------------------------------------------
 
-    def segment_of(path: str) -> int:
-        return int(path.split("segment=")[1].split("/")[0])
+def stream_messages(spark: SparkSession, path: str, max_offsets_per_trigger: int = 2250) -> DataFrame:
+    """Subscribe to a message table from its first message, at most ``max_offsets_per_trigger`` at a time.
 
-    base = int(time.time() * 1000) - 1000 * (len(files) + 1)
-    for i, path in enumerate(sorted(files, key=lambda p: (segment_of(p), p))):
-        fs.set_modification_time(spark, path, base + 1000 * i)
+    The next offset is kept in the query's checkpoint, where a restarted query resumes."""
+    return stream_in_order(spark, path, "msg_offset", MESSAGES, positions=max_offsets_per_trigger)
 
 
-def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
-    """The whole topic as a bounded table, earliest to latest offset."""
-    return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(topic_dir)
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A published message table from its first to its latest offset."""
+    return spark.read.schema(MESSAGES).option("recursiveFileLookup", "true").parquet(path)
 
 
-def stream_topic(spark: SparkSession, topic_dir: str, max_segments_per_trigger: int = 1) -> DataFrame:
-    """Subscribe to a topic folder: a stream of messages with the declared schema.
+def publish_messages(requests: DataFrame, path: str, topic: str) -> None:
+    """Append each of ``requests`` (``request_id``, ``value``) as a message without a key, in the order of request ids.
 
-    Offsets already read are kept in the query's checkpoint; a restarted query
-    resumes after the last committed micro-batch.
-    """
-    return (spark.readStream.schema(TOPIC_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_segments_per_trigger)
-            .option("maxFileAge", "3650d")
-            .parquet(topic_dir))
-
-
-def publish_json_requests(requests: DataFrame, topic_dir: str, topic: str, segment_rows: int) -> None:
-    """Publish ``request_id, value`` rows as unkeyed messages in request order.
-
-    Offsets follow request ids, as one producer sending requests in order assigns
-    them; the message time is the time of publishing.
-    """
-    first = requests.select(F.min("request_id")).scalar()
+    Request ids are numbers without gaps, so offsets have none either; they go on from the last offset of the
+    table. One producer may publish at a time."""
+    spark = requests.sparkSession
+    published = fs.glob(spark, f"{path}/from-*/_SUCCESS")
+    start = read_messages(spark, path).agg(F.max("msg_offset")).first()[0] + 1 if published else 0
+    first = requests.agg(F.min("request_id")).first()[0]
+    if first is None:
+        return
     messages = requests.select(
-        F.lit(topic).alias("topic"),
-        F.lit(0).alias("topic_partition"),
-        (F.col("request_id") - first).cast("bigint").alias("msg_offset"),
-        F.current_timestamp().alias("msg_ts"),
-        F.lit(None).cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"), F.lit(0).alias("topic_partition"),
+        (F.col("request_id") - first + start).alias("msg_offset"), F.current_timestamp().alias("msg_ts"),
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
     )
-    write_topic(messages, topic_dir, segment_rows)
+    messages.repartitionByRange("msg_offset").sortWithinPartitions("msg_offset").write.parquet(f"{path}/from-{start}")
 
 
-# A real broker -----------------------------------------------------------------------
-# The same jobs run against Kafka with Spark's connector (spark-sql-kafka on the
-# classpath). These return the topic-folder columns, so everything downstream is
-# unchanged. They cannot run without the connector and a broker.
+# A broker --------------------------------------------------------------------------------
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
     return df.select(

@@ -1,4 +1,7 @@
-"""Request-topic ingestion streams: typed requests, rate limiting and batch counts."""
+"""Request-topic ingestion streams: typed requests, and which messages each micro-batch read.
+
+``messages`` is any stream with the topic's columns (see ``sinks.topic``).
+"""
 
 from __future__ import annotations
 
@@ -7,29 +10,22 @@ from pyspark.sql import functions as F
 
 from labelwatch.functions.messages import decode_requests
 from labelwatch.sinks.batches import read_committed
-from labelwatch.sinks.topic import stream_topic
-from labelwatch.streaming import with_trigger
+from labelwatch.streaming import run_query
 
 
-def run_request_stream(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str,
-                       max_segments_per_trigger: int = 1, available_now: bool = True):
+def run_request_stream(messages: DataFrame, out_dir: str, checkpoint: str, drain: bool = True):
     """Decode the topic into typed request rows, appended exactly once to ``out_dir``.
 
     The file sink records committed batches in its own log next to the data, so a
     replayed micro-batch is never appended twice.
     """
-    stream = stream_topic(spark, topic_dir, max_segments_per_trigger)
-    requests = decode_requests(stream, keep=("msg_offset", "msg_ts"))
+    requests = decode_requests(messages, keep=("msg_offset", "msg_ts"))
     writer = (requests.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    query = with_trigger(writer, available_now).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run_query(writer, drain)
 
 
-def run_batch_ledger(spark: SparkSession, topic_dir: str, out_root: str, checkpoint: str,
-                     max_segments_per_trigger: int = 1, available_now: bool = True):
+def run_batch_ledger(messages: DataFrame, out_root: str, checkpoint: str, drain: bool = True):
     """Record, per micro-batch, which messages it read (before any decoding).
 
     Writes ``offsets/batch_id=<n>`` (``msg_offset, batch_id``), replaced on replay;
@@ -40,12 +36,7 @@ def run_batch_ledger(spark: SparkSession, topic_dir: str, out_root: str, checkpo
         offsets = batch_df.select("msg_offset", F.lit(batch_id).cast("bigint").alias("batch_id"))
         offsets.write.mode("overwrite").parquet(f"{out_root}/offsets/batch_id={batch_id}")
 
-    stream = stream_topic(spark, topic_dir, max_segments_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    query = with_trigger(writer, available_now).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run_query(messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), drain)
 
 
 def batch_offsets(spark: SparkSession, out_root: str) -> DataFrame:

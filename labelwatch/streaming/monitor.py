@@ -1,6 +1,6 @@
 """Monitoring streams over the prediction log.
 
-The log arrives as whole batches in batch-id order (see ``sinks.prediction_log``),
+The log arrives as whole batches in batch-id order (see ``sinks.prediction_log.stream_log``),
 so exact duplicates of a batch written twice are always inside one micro-batch and
 are dropped there without keeping state across micro-batches.
 """
@@ -15,7 +15,7 @@ from labelwatch.operators.stats import distinct_log, label_totals
 from labelwatch.sinks import prediction_log
 from labelwatch.sinks.batches import committed_folders, read_committed
 from labelwatch.sinks.stats_store import StatsStore
-from labelwatch.streaming import with_trigger
+from labelwatch.streaming import run_query
 
 
 def _batch_key(rows: DataFrame) -> int | None:
@@ -23,9 +23,9 @@ def _batch_key(rows: DataFrame) -> int | None:
     return rows.select(F.max("batch_id")).first()[0]
 
 
-def run_monitor_stream(spark: SparkSession, log_source: str, store: StatsStore, checkpoint: str,
+def run_monitor_stream(spark: SparkSession, log: DataFrame, store: StatsStore, checkpoint: str,
                        windows_root: str | None = None, keyed_log_root: str | None = None,
-                       max_segments_per_trigger: int = 4, available_now: bool = True):
+                       drain: bool = True):
     """Keep all-time per-label totals (and optionally daily windows and the keyed log).
 
     Each micro-batch writes its per-label totals to the store under its key, its
@@ -50,12 +50,7 @@ def run_monitor_stream(spark: SparkSession, log_source: str, store: StatsStore,
         finally:
             rows.unpersist()
 
-    stream = prediction_log.stream_log(spark, log_source, max_segments_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    query = with_trigger(writer, available_now).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run_query(log.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), drain)
 
 
 def read_windows(spark: SparkSession, windows_root: str) -> DataFrame:
@@ -71,9 +66,9 @@ WINDOWS = "window_start timestamp, prediction string, count bigint, acc_score do
 OPEN_WINDOWS = f"{WINDOWS}, max_ts_us bigint"
 
 
-def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str, checkpoint: str,
+def run_watermarked_windows(spark: SparkSession, log: DataFrame, out_root: str, checkpoint: str,
                             store: StatsStore | None = None, delay_us: int = WATERMARK_DELAY_US,
-                            max_segments_per_trigger: int = 4, available_now: bool = True):
+                            drain: bool = True):
     """Daily per-label totals by request time, dropping rows behind the watermark.
 
     The watermark of log batch ``b`` is the greatest request time of all earlier log
@@ -134,12 +129,7 @@ def run_watermarked_windows(spark: SparkSession, log_source: str, out_root: str,
         finally:
             rows.unpersist()
 
-    stream = prediction_log.stream_log(spark, log_source, max_segments_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    query = with_trigger(writer, available_now).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run_query(log.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), drain)
 
 
 def closed_windows(spark: SparkSession, out_root: str) -> DataFrame:
@@ -149,9 +139,9 @@ def closed_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Spark-native event-time windows ---------------------------------------------------
 
-def run_daily_windows_stream(spark: SparkSession, log_source: str, out_dir: str, checkpoint: str,
+def run_daily_windows_stream(log: DataFrame, out_dir: str, checkpoint: str,
                              delay: str = "1 hour", width: str = "1 day",
-                             max_segments_per_trigger: int = 4, available_now: bool = True):
+                             drain: bool = True):
     """Per-label totals in event-time windows of ``request_ts`` with Spark's watermark.
 
     Exact duplicate rows (a batch written twice) are dropped within the watermark
@@ -161,8 +151,7 @@ def run_daily_windows_stream(spark: SparkSession, log_source: str, out_dir: str,
     windows; the all-time totals kept by :func:`run_monitor_stream` still count them.
     State stays bounded by the windows still open.
     """
-    stream = prediction_log.stream_log(spark, log_source, max_segments_per_trigger)
-    windows = (stream.withWatermark("request_ts", delay)
+    windows = (log.withWatermark("request_ts", delay)
                .dropDuplicatesWithinWatermark()
                .groupBy(F.window("request_ts", width).alias("w"), "prediction")
                .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("acc_score"))
@@ -170,7 +159,4 @@ def run_daily_windows_stream(spark: SparkSession, log_source: str, out_dir: str,
                        "prediction", "count", "acc_score"))
     writer = (windows.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    query = with_trigger(writer, available_now).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run_query(writer, drain)

@@ -1,5 +1,7 @@
 """Streams: rate limit laws, batch counts, restart recovery, independence from batch sizes."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from labelwatch.operators.stats import distinct_log, label_totals
 from labelwatch.plans import load, scoring, streams
 from labelwatch.sinks import prediction_log
 from labelwatch.sinks.stats_store import StatsStore
-from labelwatch.sinks.topic import stream_topic, write_topic
-from labelwatch.streaming import ingest, monitor
+from labelwatch.sinks.topic import publish_messages, stream_messages
+from labelwatch.sources.corpus import ImageCorpus
+from labelwatch.streaming import ingest, monitor, run_query
 
 
 def _sorted(df):
@@ -19,12 +22,12 @@ def _sorted(df):
 def test_rate_limit_laws(spark, data_dir, work_dir, scale):
     tables = f"{data_dir}/{scale}"
     messages = load(spark, tables, "request_messages")
-    write_topic(messages, f"{work_dir}/topic", 100)
-    ingest.run_batch_ledger(spark, f"{work_dir}/topic", f"{work_dir}/ledger", f"{work_dir}/ckpt")
+    limit = 100 if scale == "sf0.001" else 900
+    ingest.run_batch_ledger(stream_messages(spark, f"{tables}/request_messages.parquet", limit), f"{work_dir}/ledger", f"{work_dir}/ckpt")
     offsets = ingest.batch_offsets(spark, f"{work_dir}/ledger").collect()
     counts = ingest.batch_counts(spark, f"{work_dir}/ledger").collect()
     assert sorted(r.msg_offset for r in offsets) == sorted(r.msg_offset for r in messages.collect())
-    assert all(1 <= c.n_requests <= 100 for c in counts)
+    assert all(1 <= c.n_requests <= limit for c in counts)
     assert sum(c.n_requests for c in counts) == messages.count()
     by_offset = sorted((r.msg_offset, r.batch_id) for r in offsets)
     assert all(a[1] <= b[1] for a, b in zip(by_offset, by_offset[1:]))
@@ -38,48 +41,100 @@ def test_stream_totals_equal_batch_and_survive_restarts(spark, data_dir):
     assert uninterrupted == resumed == batch
 
 
-@pytest.mark.parametrize("per_trigger", [1, 3])
+@pytest.mark.parametrize("per_trigger", [1, 1_000_000])
 def test_monitor_totals_do_not_depend_on_batch_sizes(spark, data_dir, work_dir, per_trigger):
     tables = f"{data_dir}/odd"
     log = load(spark, tables, "prediction_history")
-    prediction_log.write_log_segments(log, f"{work_dir}/log", rows_per_segment=1500)
+    prediction_log.write_in_batch_order(log, f"{work_dir}/log", files=8)
     store = StatsStore(spark, f"{work_dir}/store").init()
-    monitor.run_monitor_stream(spark, f"{work_dir}/log", store, f"{work_dir}/ckpt",
-                               max_segments_per_trigger=per_trigger)
+    monitor.run_monitor_stream(spark, prediction_log.stream_log(spark, f"{work_dir}/log", per_trigger), store, f"{work_dir}/ckpt")
+    assert len(store.delta_batches()) == (8 if per_trigger == 1 else 1)
     assert _sorted(store.totals()) == _sorted(label_totals(distinct_log(log)))
 
 
 def test_watermark_windows_do_not_depend_on_batch_sizes(spark, data_dir, work_dir):
     tables = f"{data_dir}/sf0.001"
     log = load(spark, tables, "prediction_history")
-    prediction_log.write_log_segments(log, f"{work_dir}/log", rows_per_segment=150)
+    prediction_log.write_in_batch_order(log, f"{work_dir}/log", files=8)
     results = []
-    for per_trigger in (1, 5):
+    for per_trigger in (1, 500):
         out = f"{work_dir}/out-{per_trigger}"
-        monitor.run_watermarked_windows(spark, f"{work_dir}/log", out, f"{work_dir}/ckpt-{per_trigger}",
-                                        max_segments_per_trigger=per_trigger)
+        log_stream = prediction_log.stream_log(spark, f"{work_dir}/log", per_trigger)
+        monitor.run_watermarked_windows(spark, log_stream, out, f"{work_dir}/ckpt-{per_trigger}")
         results.append(sorted((r.window_start, r.prediction, r["count"], round(r.acc_score, 6))
                               for r in monitor.closed_windows(spark, out).collect()))
     assert results[0] == results[1] and results[0]
 
 
 def test_keyed_log_holds_one_row_per_id_and_ignores_replays(spark, work_dir, monkeypatch):
-    monkeypatch.setattr(prediction_log.KeyedLog, "FOLD_AFTER", 3)
+    monkeypatch.setattr(prediction_log.KeyedLog, "FAN_OUT", 3)
     log = prediction_log.KeyedLog(spark, f"{work_dir}/keyed")
     assert log.read().count() == 0
     part = lambda b: spark.createDataFrame(
         [(i, b, f"p{b}", float(b), "/x") for i in range(b, b + 5)] + [(None, b, "bad_request", 0.0, None)], prediction_log.KEYED)
     rows = lambda: sorted((r.request_id, r.batch_id) for r in log.read().collect())
-    for batch in range(8):
+    for batch in range(10):
         log.merge(batch, part(batch))
         once = rows()
         assert once == [(i, min(i, batch)) for i in range(batch + 5)]
         log.merge(batch, part(batch))
         assert rows() == once
-    log.fold()
-    version = log._version()
-    assert version == 7 and spark.read.parquet(f"{log.root}/version={version}").count() == 12
-    assert not prediction_log.committed_folders(spark, log._since(version))
+    log.merge(2, part(2))
+    assert rows() == once
+    assert [(run.level, run.first, run.last) for run in log.runs()] == [(2, 0, 8), (0, 9, 9)]
+
+
+def test_keyed_log_rewrites_each_row_a_few_times_at_most(spark, work_dir, monkeypatch):
+    log = prediction_log.KeyedLog(spark, f"{work_dir}/keyed")
+    written, write = [], log._write
+    monkeypatch.setattr(log, "FAN_OUT", 4)
+    monkeypatch.setattr(log, "_write", lambda rows, level, first, last: (written.append(last - first + 1), write(rows, level, first, last)))
+    for batch in range(22):
+        log.merge(batch, spark.range(batch, batch + 1).selectExpr("id as request_id", f"{batch}L as batch_id", "'1' as prediction", "1.0D as score", "'/x' as path"))
+    assert log.read().count() == 22
+    # Once for each of the levels 0 to 2.
+    assert sum(written) == 22 + 20 + 16
+    assert [(run.first, run.last) for run in log.runs()] == [(0, 15), (16, 19), (20, 20), (21, 21)]
+    lookup = log.read().where("request_id in (3, 21)")
+    assert sorted(r.request_id for r in lookup.collect()) == [3, 21]
+    assert "In(request_id, [3,21])" in lookup._jdf.queryExecution().toString().split("PushedFilters")[1]
+
+
+def test_stream_over_a_growing_message_table(spark, work_dir):
+    """Each publishing adds messages, which a restarted query reads from where it was."""
+    requests = lambda first, n: spark.range(first, first + n).selectExpr("id as request_id", "concat('[', id, ', \"/x\"]') as value")
+    table, batches = f"{work_dir}/topic", []
+
+    def note(batch_df, batch_id):
+        if rows := sorted((r.msg_offset, bytes(r.value)) for r in batch_df.collect()):
+            batches.append(rows)
+
+    def run():
+        run_query(stream_messages(spark, table, 40).writeStream.foreachBatch(note).option("checkpointLocation", f"{work_dir}/ckpt"), drain=True)
+
+    spark.range(0).write.parquet(f"{table}/unfinished")
+    os.remove(f"{table}/unfinished/_SUCCESS")
+    run()
+    assert batches == []
+    publish_messages(requests(1, 100), table, "t")
+    run()
+    publish_messages(requests(1, 30), table, "t")
+    publish_messages(requests(1, 0), table, "t")
+    run()
+    assert [len(rows) for rows in batches] == [40, 40, 20, 30]
+    ids = [*range(1, 101), *range(1, 31)]
+    assert [row for rows in batches for row in rows] == [(n, f'[{i}, "/x"]'.encode()) for n, i in enumerate(ids)]
+
+
+def test_image_corpus_reads_only_the_buckets_of_the_paths(spark, work_dir):
+    images = [(f"/i/{n}", bytes([n])) for n in range(200)]
+    corpus = ImageCorpus.create(spark.createDataFrame(images, "path string, content binary"), f"{work_dir}/images", 32)
+    asked = spark.createDataFrame([("/i/7",), ("/i/8",), ("/i/7",), (None,), ("/gone",)], "path string")
+    near = corpus.near(asked)
+    rows = {r.path: bytes(r.content) for r in near.collect()}
+    assert rows["/i/7"] == bytes([7]) and rows["/i/8"] == bytes([8]) and len(rows) < 60
+    assert "PartitionFilters: [isnotnull(bucket" in (plan := near._jdf.queryExecution().toString()) or "PartitionFilters: [bucket" in plan
+    assert len({r[0] for r in near.select(F.input_file_name()).collect()}) <= 4
 
 
 def test_progress_recorder_feeds_the_throughput_report(spark, data_dir, work_dir):
@@ -89,8 +144,8 @@ def test_progress_recorder_feeds_the_throughput_report(spark, data_dir, work_dir
     recorder = ProgressRecorder()
     spark.streams.addListener(recorder)
     try:
-        write_topic(load(spark, f"{data_dir}/sf0.001", "request_messages"), f"{work_dir}/topic", 150)
-        query = ingest.run_batch_ledger(spark, f"{work_dir}/topic", f"{work_dir}/ledger", f"{work_dir}/ckpt")
+        messages = stream_messages(spark, f"{data_dir}/sf0.001/request_messages.parquet", 150)
+        query = ingest.run_batch_ledger(messages, f"{work_dir}/ledger", f"{work_dir}/ckpt")
         assert recorder.wait_for(len(query.recentProgress))
     finally:
         spark.streams.removeListener(recorder)
@@ -103,8 +158,6 @@ def test_progress_recorder_feeds_the_throughput_report(spark, data_dir, work_dir
 
 
 def test_stream_reading_files_from_storage_equals_corpus_table(spark, work_dir):
-    import os
-
     import numpy as np
 
     from labelwatch.functions.messages import encode_request
@@ -123,13 +176,11 @@ def test_stream_reading_files_from_storage_equals_corpus_table(spark, work_dir):
     requested = [p for p, _ in files] * 3 + [os.path.join(work_dir, "images", "gone.bin")]
     msgs = spark.createDataFrame([(i, i + 1, p) for i, p in enumerate(requested)],
                                  "msg_offset bigint, request_id bigint, path string")
-    messages = msgs.select("msg_offset", F.current_timestamp().alias("msg_ts"),
-                           encode_request(F.col("request_id"), F.col("path")).cast("binary").alias("value"))
-    write_topic(messages, f"{work_dir}/topic", 50)
+    publish_messages(msgs.select("request_id", encode_request(F.col("request_id"), F.col("path")).alias("value")), f"{work_dir}/topic", "t")
     totals = []
     for name, corpus in (("table", spark.createDataFrame(files, "path string, content binary")), ("storage", None)):
         store = StatsStore(spark, f"{work_dir}/store-{name}").init()
-        run_scoring_stream(spark, stream_topic(spark, f"{work_dir}/topic"), corpus, stand_in_model(), store,
+        run_scoring_stream(spark, stream_messages(spark, f"{work_dir}/topic", 50), corpus, stand_in_model(), store,
                            f"{work_dir}/log-{name}", f"{work_dir}/ckpt-{name}")
         totals.append(_sorted(store.totals()))
     assert totals[0] == totals[1]
@@ -151,8 +202,8 @@ def test_native_watermark_windows_match_batch_totals_without_late_rows(spark, wo
     rows += [r for r in rows if r[1] == 7]
     log = spark.createDataFrame(rows, "request_id bigint, batch_id bigint, request_ts timestamp, "
                                       "scored_ts timestamp, prediction string, score double, path string")
-    prediction_log.write_log_segments(log, f"{work_dir}/log", rows_per_segment=30)
-    run_daily_windows_stream(spark, f"{work_dir}/log", f"{work_dir}/windows", f"{work_dir}/ckpt")
+    prediction_log.write_in_batch_order(log, f"{work_dir}/log", files=8)
+    run_daily_windows_stream(prediction_log.stream_log(spark, f"{work_dir}/log", 30), f"{work_dir}/windows", f"{work_dir}/ckpt")
     got = sorted((r.window_start, r.prediction, r["count"], r.acc_score)
                  for r in spark.read.parquet(f"{work_dir}/windows").collect())
     final_watermark = max(r[2] for r in rows) - datetime.timedelta(hours=1)
@@ -170,7 +221,6 @@ def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_
     from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
 
     tables = f"{data_dir}/sf0.001"
-    write_topic(load(spark, tables, "request_messages"), f"{work_dir}/topic", 100)
     files = load(spark, tables, "image_files")
 
     def run(name, compact_every, stops=()):
@@ -185,7 +235,7 @@ def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_
 
         for _ in range(len(stops) + 1):
             try:
-                run_scoring_stream(spark, stream_topic(spark, f"{work_dir}/topic"), files, stand_in_model(), store,
+                run_scoring_stream(spark, stream_messages(spark, f"{tables}/request_messages.parquet", 100), files, stand_in_model(), store,
                                    f"{work_dir}/{name}/log", f"{work_dir}/{name}/ckpt",
                                    interrupt=interrupt, compact_every=compact_every)
                 break
