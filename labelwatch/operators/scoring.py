@@ -29,8 +29,10 @@ from pyspark.sql import types as T
 from labelwatch.functions.probabilities import TF_ERROR
 from labelwatch.operators.models import ModelSpec, resolve_loader
 
-# Rows handed to one model call; bounds Python memory for wide payloads.
+# A model call gets at most this many rows, and rows of about this many bytes; only a single larger payload
+# exceeds that. So a task needs memory for one Arrow batch and one call, however many images it scores.
 DEFAULT_CALL_ROWS = 4096
+CALL_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -181,11 +183,24 @@ def _score_batch(batch: pa.RecordBatch, model: ShippedModel, content_col: str, k
     return pa.RecordBatch.from_pydict(out)
 
 
+def _calls(batch: pa.RecordBatch, content_col: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into consecutive parts of about ``CALL_BYTES`` of payload."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(content_col)), 0).to_numpy(zero_copy_only=False)
+    start = held = 0
+    for row, size in enumerate(sizes.tolist()):
+        if held and held + size > CALL_BYTES:
+            yield batch.slice(start, row - start)
+            start, held = row, 0
+        held += size
+    yield batch.slice(start)
+
+
 def _scorer(model: ShippedModel, content_col: str, keep: list[str], mode: str, call_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield _score_batch(batch, model, content_col, keep, mode, call_rows)
+                for part in _calls(batch, content_col):
+                    yield _score_batch(part, model, content_col, keep, mode, call_rows)
 
     return run
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelwatch.operators import audits, monitoring, stats
+from labelwatch.operators import audits, capacity, monitoring, review, stats
 from labelwatch.plans import load
 from labelwatch.session import new_work_dir
 from labelwatch.sinks.prediction_log import KeyedLog
@@ -191,3 +191,20 @@ def batch_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.restart_audit(_progress(spark, tables_dir))
+
+
+# From a label or a shift to its images ---------------------------------------------
+
+def label_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred least certain images of each label that needs retraining."""
+    return review.label_review_queue(_log(spark, tables_dir), min_share=0.01, max_confidence=43.0, k=100)
+
+
+def image_folder_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors and confidence per week and image folder, at every depth."""
+    return review.image_folder_health(_log(spark, tables_dir))
+
+
+def required_scoring_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest steady scoring rate that keeps every request of a day within a minute."""
+    return capacity.required_scoring_rate(load(spark, tables_dir, "request_messages"))

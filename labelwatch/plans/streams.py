@@ -7,7 +7,9 @@ consumed, and returns what the sinks hold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from labelwatch.functions.messages import decode_requests, encode_request
@@ -25,7 +27,7 @@ from labelwatch.sinks.topic import publish_messages, read_messages, stream_messa
 from labelwatch.sources.corpus import ImageCorpus
 from labelwatch.sources.files import visible_files
 from labelwatch.streaming import ingest, monitor
-from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream, run_times
+from labelwatch.streaming.scoring import StreamInterrupted, by_request, run_scoring_stream, run_times
 from labelwatch.tables import table_path
 
 # Intake cap: 150 messages per second over a 15-second trigger.
@@ -121,6 +123,20 @@ def scoring_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_times(spark, f"{work}/log")
 
 
+def serve_files(spark: SparkSession, requests: DataFrame, model: ModelSpec, times: int = 1,
+                preview: Callable[[int, list[Row]], None] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish a message for each of ``requests`` (``request_id`` without gaps, ``path``), ``times`` over, and score the
+    topic by reading each file by its path. Returns the log, one row per request id, and the totals per label."""
+    work = new_work_dir(spark, "serve-files")
+    store = StatsStore(spark, f"{work}/store").init()
+    messages = requests.select("request_id", encode_request(F.col("request_id"), F.col("path")).alias("value"))
+    for _ in range(times):
+        publish_messages(messages, f"{work}/topic", TOPIC)
+    run_scoring_stream(spark, stream_messages(spark, f"{work}/topic", MESSAGES_PER_BATCH), None, model, store,
+                       f"{work}/log", f"{work}/checkpoint", preview=preview)
+    return by_request(spark, f"{work}/log").read(), stats.with_confidence(store.totals())
+
+
 def serve_and_monitor_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the request stream with the deployed model and report, from the log that it
     writes, how each label's share shifts from day to day."""
@@ -167,9 +183,12 @@ def _monitor(spark: SparkSession, tables_dir: str, purpose: str, seed: bool = Fa
 
 
 def label_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time per-label totals kept across micro-batches of the prediction log."""
-    _, store, _ = _monitor(spark, tables_dir, "running-stats")
-    return store.totals()
+    """All-time per-label totals kept as stream state across micro-batches of the prediction log."""
+    work = new_work_dir(spark, "running-stats")
+    # Batches that were written twice are dropped once, while the log is laid out in batch order.
+    prediction_log.write_in_batch_order(stats.distinct_log(load(spark, tables_dir, "prediction_history")), f"{work}/log-source")
+    monitor.run_running_totals(prediction_log.stream_log(spark, f"{work}/log-source"), f"{work}/totals", f"{work}/checkpoint")
+    return monitor.running_totals(spark, f"{work}/totals")
 
 
 def monitor_prediction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,29 @@ def run_monitor_stream(spark: SparkSession, log: DataFrame, store: StatsStore, c
     return run_query(log.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), drain)
 
 
+def run_running_totals(log: DataFrame, out_root: str, checkpoint: str, drain: bool = True):
+    """Keep all-time per-label totals in Spark's own state store, which the checkpoint covers.
+
+    After each micro-batch the totals of all labels are written, so the newest part is the answer; there are
+    only as many rows as the model has labels. ``log`` holds no batch twice: a stream can't drop a copy
+    of any earlier row without keeping all rows as state.
+    """
+    totals = log.groupBy("prediction").agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("acc_score"))
+
+    def process(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(process)
+    return run_query(writer.option("checkpointLocation", checkpoint), drain)
+
+
+def running_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """The totals after the last micro-batch of :func:`run_running_totals`."""
+    parts = committed_folders(spark, out_root)
+    schema = "prediction string, count bigint, acc_score double"
+    return spark.read.schema(schema).parquet(parts[-1][1]) if parts else spark.createDataFrame([], schema)
+
+
 def read_windows(spark: SparkSession, windows_root: str) -> DataFrame:
     rows = read_committed(spark, windows_root)
     return rows.groupBy("window_start", "prediction").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labelwatch.functions.payload import usable_payload
 from labelwatch.operators.models import ModelSpec, linear_softmax_model, stand_in_model, stand_in_weights
-from labelwatch.operators.scoring import decode_vectors, partition_inference, record_scorer, score_top1, ship_model
+from labelwatch.operators.scoring import CALL_BYTES, decode_vectors, partition_inference, record_scorer, score_top1, ship_model
 
 rng = np.random.default_rng(7)
 
@@ -168,3 +168,37 @@ def test_reading_files_by_path_scores_like_the_corpus_table(spark, work_dir):
     from_files = sorted(tuple(r) for r in score_requests(decoded, None, model).collect())
     assert from_files == from_table
     assert any(r[3] == "Cant read the image." for r in from_files)
+
+
+def test_model_calls_are_sized_by_bytes(spark):
+    """2,000 payloads of 200 KB never reach the model in calls of more than the budget."""
+    import numpy as np
+
+    budget = CALL_BYTES
+
+    def loader(payload):
+        def predict(contents):
+            assert sum(map(len, contents)) <= budget
+            return np.stack([np.eye(2)[int(len(c) > 1)] for c in contents])
+        return predict
+
+    sizes = F.when(F.col("id") % 500 == 0, 1).otherwise(200_000)
+    images = spark.range(2000).select("id", F.expr("cast(repeat('x', 1) as binary)").alias("one"), sizes.alias("n"))
+    images = images.select("id", F.expr("cast(repeat('x', cast(n as int)) as binary)").alias("content"))
+    scored = score_top1(images, ship_model(spark, ModelSpec(b"by bytes", loader, input_dim=None)))
+    assert {r.prediction: r["count"] for r in scored.groupBy("prediction").count().collect()} == {"0": 4, "1": 1996}
+
+
+def test_images_are_dealt_over_tasks_by_size(spark):
+    from labelwatch.operators.pipeline import spread_by_size
+
+    # Made-up corpus: 20,000 small images, some larger ones and one that is more than a task's fair part.
+    rows = spark.range(20_000).select(F.concat(F.lit("/i/"), "id").alias("path"), F.when(F.col("id") == 7, 900_000)
+                                      .when(F.col("id") % 400 == 0, 50_000 + F.col("id")).otherwise(1000).alias("length"))
+    dealt = spread_by_size(rows, 48, F.col("length"))
+    assert dealt.rdd.getNumPartitions() == 48 and dealt.columns == rows.columns
+    loads = [r[0] for r in dealt.groupBy(F.spark_partition_id()).agg(F.sum("length")).select("sum(length)").collect()]
+    assert sum(loads) == rows.agg(F.sum("length")).first()[0] and len(loads) == 48
+    fair = (sum(loads) - 900_000) / 47
+    assert sorted(loads)[-1] == 900_000 and all(abs(load - fair) < 0.25 * fair for load in sorted(loads)[:-1])
+    assert spread_by_size(rows.limit(0), 3, F.col("length")).count() == 0

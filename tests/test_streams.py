@@ -52,6 +52,16 @@ def test_monitor_totals_do_not_depend_on_batch_sizes(spark, data_dir, work_dir,
     assert _sorted(store.totals()) == _sorted(label_totals(distinct_log(log)))
 
 
+def test_running_totals_survive_a_restart(spark, data_dir, work_dir):
+    """The state of the first half is there when the second half arrives."""
+    log = distinct_log(load(spark, f"{data_dir}/odd", "prediction_history")).persist()
+    middle = log.selectExpr("percentile(batch_id, 0.5)").first()[0]
+    for n, half in enumerate((log.where(F.col("batch_id") <= middle), log.where(F.col("batch_id") > middle))):
+        prediction_log.write_in_batch_order(half, f"{work_dir}/log/part-{n}")
+        monitor.run_running_totals(prediction_log.stream_log(spark, f"{work_dir}/log"), f"{work_dir}/totals", f"{work_dir}/ckpt")
+    assert _sorted(monitor.running_totals(spark, f"{work_dir}/totals")) == _sorted(label_totals(log))
+
+
 def test_watermark_windows_do_not_depend_on_batch_sizes(spark, data_dir, work_dir):
     tables = f"{data_dir}/sf0.001"
     log = load(spark, tables, "prediction_history")
