@@ -7,6 +7,7 @@ consumed, and returns what the sinks hold.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,7 +28,7 @@ from labelwatch.sinks.topic import publish_messages, read_messages, stream_messa
 from labelwatch.sources.corpus import ImageCorpus
 from labelwatch.sources.files import visible_files
 from labelwatch.streaming import ingest, monitor
-from labelwatch.streaming.scoring import StreamInterrupted, by_request, run_scoring_stream, run_times
+from labelwatch.streaming.scoring import Served, StreamInterrupted, by_request, model_store, run_scoring_stream, run_times
 from labelwatch.tables import table_path
 
 # Intake cap: 150 messages per second over a 15-second trigger.
@@ -35,6 +36,8 @@ MESSAGES_PER_BATCH = 2250
 # The day in which the statistics are folded for compaction (end of 2026-03-15).
 COMPACTION_BATCH = 80639
 TOPIC = "inference-requests"
+# When the candidate model takes over from the current one.
+MODEL_SWITCH = datetime.datetime(2026, 3, 22, 17, 11, 10, tzinfo=datetime.timezone.utc)
 
 
 
@@ -146,6 +149,16 @@ def serve_and_monitor_requests(spark: SparkSession, tables_dir: str) -> DataFram
     return label_drift(read_committed(spark, f"{work}/log")).drop("confidence_delta")
 
 
+def switch_model_midstream(spark: SparkSession, tables_dir: str, at: datetime.datetime = MODEL_SWITCH) -> DataFrame:
+    """Let a new model take over the running stream for requests made from ``at`` on; totals per model and label."""
+    work, messages, store, images = _scoring_setup(spark, tables_dir, "switch-model")
+    models = [Served("classifier_current", stored_model(spark, tables_dir, "classifier_current")),
+              Served("classifier_candidate", stored_model(spark, tables_dir, "classifier_candidate"), at)]
+    run_scoring_stream(spark, messages, images, lambda: models, store, f"{work}/log", f"{work}/checkpoint")
+    totals = [stats.with_confidence(model_store(store, m.name).totals()).select(F.lit(m.name).alias("model_name"), "*") for m in models]
+    return totals[0].unionByName(totals[1])
+
+
 def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: ModelSpec | None = None) -> DataFrame:
     """Stop the scoring stream during a store write and after a batch, restart it from
     its checkpoint each time, and report the final totals."""

@@ -26,10 +26,13 @@ checkpoint and refuses another one.
 
 from __future__ import annotations
 
+import datetime
 import json
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +53,20 @@ from labelwatch.streaming import TRIGGER_INTERVAL, run_query
 COMPACT_EVERY = 240
 
 
+class Served(NamedTuple):
+    """A model and the request time from which on it serves; the first model serves all requests before as well."""
+
+    name: str
+    model: ModelSpec
+    since: datetime.datetime | None = None
+
+
 class StreamInterrupted(RuntimeError):
     """Raised by an ``interrupt`` hook to stop the stream at a chosen point."""
 
 
-def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFrame | ImageCorpus | None, model: ModelSpec,
+def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFrame | ImageCorpus | None,
+                       model: ModelSpec | Callable[[], list[Served]],
                        store: StatsStore, log_root: str, checkpoint: str, rebalance: int | None = None,
                        drain: bool = True,
                        interrupt: Callable[[int, str], bool] | None = None,
@@ -65,6 +77,10 @@ def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFram
     ``files`` holds the images: a table that each micro-batch scans, an ``ImageCorpus`` of which it reads the
     buckets it needs, or ``None`` to read each requested file by its path.
 
+    ``model`` is one model, or a function that gives the models in the order of their starting times. It is asked
+    before each micro-batch, so a new model takes over without a restart. The log then names the model of
+    each prediction, and each model has a statistics store of its own (:func:`model_store`).
+
     ``interrupt(batch_id, stage)`` is consulted after the log write (stage ``"log"``)
     and after the store write (``"store"``); returning True stops the stream there,
     as a crash would. Use it to rehearse recovery. ``preview`` is called with the first
@@ -76,9 +92,25 @@ def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFram
     snapshot is ignored by readers, so compaction never counts a batch twice.
     """
     store.bind(checkpoint)
-    shipped = ship_model(spark, model)
     keyed = by_request(spark, log_root)
 
+    def score(batch: DataFrame, serving: list[Served]) -> DataFrame:
+        """Score each request with the model that serves at its time."""
+        parts = []
+        for one, following in zip(serving, [*serving[1:], None]):
+            part = batch
+            if one is not serving[0]:
+                part = part.where(F.col("msg_ts") >= F.lit(one.since))
+            if following:
+                part = part.where(F.coalesce(F.col("msg_ts") < F.lit(following.since), F.lit(True)))
+            parts.append(score_requests(part, files, ship_model(spark, one.model), rebalance).withColumn("model_name", F.lit(one.name)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def add_totals(target: StatsStore, batch_id: int, logged: DataFrame) -> None:
+        target.write_delta(batch_id, label_totals(logged))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            target.compact(batch_id)
+
     def process(batch_df: DataFrame, batch_id: int) -> None:
         started, read = time.time(), Observation()
         decoded = decode_requests(batch_df, keep=("msg_offset", "msg_ts", "value"), with_reason=True)
@@ -88,10 +120,12 @@ def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFram
         # Each message is decoded once; the distinct paths and the join back read the persisted rows.
         batch = decoded.persist()
         try:
-            scored = score_requests(batch, files, shipped, rebalance).select(
+            serving = model() if callable(model) else [Served("", model)]
+            scored = score(batch, serving).select(
                 "request_id", F.lit(batch_id).cast("bigint").alias("batch_id"), F.col("msg_ts").alias("request_ts"),
                 F.current_timestamp().alias("scored_ts"), "prediction", "score", "path",
-                "msg_offset", "reason", F.col("value").alias("bad_message"))
+                "msg_offset", "reason", F.col("value").alias("bad_message"),
+                *(["model_name"] if callable(model) else []))
             prediction_log.write_batch(log_root, batch_id, scored.observe(read, F.count(F.lit(1)).alias("rows")))
             _write_run_time(spark, log_root, batch_id, read.get["rows"], started)
             if interrupt and interrupt(batch_id, "log"):
@@ -100,14 +134,19 @@ def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFram
             # schema-inference job.
             logged = spark.read.schema(scored.schema).parquet(f"{log_root}/batch_id={batch_id}")
             # Small jobs that don't depend on each other share the cluster.
-            with ThreadPoolExecutor(2) as pool:
-                merged = pool.submit(keyed.merge, batch_id, logged)
-                store.write_delta(batch_id, label_totals(logged))
-                merged.result()
+            with ThreadPoolExecutor(4) as pool:
+                jobs = [pool.submit(keyed.merge, batch_id, logged)]
+                if callable(model):
+                    for one in serving:
+                        own = model_store(store, one.name).init()
+                        own.bind(checkpoint)
+                        jobs.append(pool.submit(add_totals, own, batch_id, logged.where(F.col("model_name") == one.name)))
+                else:
+                    jobs.append(pool.submit(add_totals, store, batch_id, logged))
+                for job in jobs:
+                    job.result()
             if preview:
                 preview(batch_id, batch_preview(logged).orderBy("rank").collect())
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                store.compact(batch_id)
             if interrupt and interrupt(batch_id, "store"):
                 raise StreamInterrupted(f"stopped after batch {batch_id}")
         finally:
@@ -118,6 +157,11 @@ def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFram
     return run_query(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), drain)
 
 
+def model_store(store: StatsStore, name: str) -> StatsStore:
+    """The statistics of one of several models that have served a stream."""
+    return StatsStore(store.spark, f"{store.root}/models/{name}")
+
+
 def by_request(spark: SparkSession, log_root: str) -> prediction_log.KeyedLog:
     """The latest prediction of each request id that the stream has logged."""
     return prediction_log.KeyedLog(spark, f"{log_root}/by_request")

@@ -282,3 +282,38 @@ def test_reports_run_on_the_log_that_the_stream_writes(spark, work_dir):
     assert shares[("2026-03-02", "tf_error")] == pytest.approx(1 / 2 - 1 / 3)
     assert sum(r.n_rows for r in monitoring.hourly_error_rate(log).collect()) == 5
     assert sum(r.n_rows for r in monitoring.delay_goal_compliance(log).collect()) == 5
+
+
+def test_a_new_model_takes_over_the_running_stream(spark, work_dir):
+    """Made-up requests, one per minute, some late. The second model is deployed while the stream runs, which also stops
+    once right after that."""
+    import datetime
+
+    import numpy as np
+
+    from labelwatch.operators.models import ModelSpec
+    from labelwatch.streaming.scoring import Served, model_store, run_scoring_stream
+
+    always = lambda label: ModelSpec(b"always %d" % label, lambda payload: lambda x: np.tile(np.eye(3)[label], (len(x), 1)), input_dim=None)
+    start = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    minute = lambda n: start + datetime.timedelta(minutes=n)
+    late = {27: 3, 28: 19}
+    rows = [(n, minute(late.get(n, n)), b"oops" if n == 25 else b'[%d, "/a"]' % n) for n in range(40)]
+    spark.createDataFrame(rows, "msg_offset long, msg_ts timestamp, value binary").write.parquet(f"{work_dir}/topic")
+    images = spark.createDataFrame([("/a", b"x")], "path string, content binary")
+    store = StatsStore(spark, f"{work_dir}/store").init()
+    models, stops = [Served("old", always(0))], [1]
+
+    def interrupt(batch_id, stage):
+        if batch_id == 0 and stage == "store":
+            models.append(Served("new", always(2), minute(20)))
+        return stage == "log" and batch_id in stops and not stops.remove(batch_id)
+
+    for _ in range(2):
+        try:
+            run_scoring_stream(spark, stream_messages(spark, f"{work_dir}/topic", 10), images, lambda: models, store,
+                               f"{work_dir}/log", f"{work_dir}/ckpt", interrupt=interrupt)
+        except Exception as err:
+            assert "StreamInterrupted" in str(err)
+    counts = {name: {r.prediction: r["count"] for r in model_store(store, name).totals().collect()} for name in ("old", "new")}
+    assert counts == {"old": {"0": 22}, "new": {"2": 17, "bad_request": 1}}
