@@ -142,6 +142,10 @@ def _daily_label_stats(log: DataFrame, classes_only: bool) -> DataFrame:
     rows = class_predictions(log) if classes_only else distinct_log(log)
     per_label = rows.groupBy(day_of(F.col("request_ts")).alias("day"), "prediction").agg(
         F.count(F.lit(1)).alias("count"), F.avg("score").alias("avg_confidence"))
+    return _with_shares(per_label)
+
+
+def _with_shares(per_label: DataFrame) -> DataFrame:
     day_rows = F.sum("count").over(Window.partitionBy("day"))
     return per_label.withColumn("day_rows", day_rows).withColumn("share", F.col("count") / F.col("day_rows"))
 
@@ -174,8 +178,18 @@ def label_drift(log: DataFrame) -> DataFrame:
     A label absent the day before had share 0 and no mean; if the day before had no
     rows at all, both changes are null.
     """
+    return _drift(_daily_label_stats(log, classes_only=False))
+
+
+def drift_of_totals(totals: DataFrame) -> DataFrame:
+    """:func:`label_drift` from totals per ``day`` and ``prediction`` (``count``, ``acc_score``)."""
+    averages = totals.select("day", "prediction", "count", (F.col("acc_score") / F.col("count")).alias("avg_confidence"))
+    return _drift(_with_shares(averages))
+
+
+def _drift(daily: DataFrame) -> DataFrame:
     had = F.col("rows_before").isNotNull()
-    return _with_day_before(_daily_label_stats(log, classes_only=False)).where(F.col("now").isNotNull()).select(
+    return _with_day_before(daily).where(F.col("now").isNotNull()).select(
         F.col("day").cast("timestamp").alias("window_start"), "prediction",
         "now.count", "now.share", "now.avg_confidence",
         F.when(had, F.col("now.share") - F.coalesce("before.share", F.lit(0.0))).alias("share_delta"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelwatch.operators.monitoring import drift_of_totals
 from labelwatch.operators.sequences import carry_max
 from labelwatch.operators.stats import distinct_log, label_totals
 from labelwatch.sinks import prediction_log
@@ -174,12 +175,42 @@ def run_daily_windows_stream(log: DataFrame, out_dir: str, checkpoint: str,
     windows; the all-time totals kept by :func:`run_monitor_stream` still count them.
     State stays bounded by the windows still open.
     """
-    windows = (log.withWatermark("request_ts", delay)
-               .dropDuplicatesWithinWatermark()
-               .groupBy(F.window("request_ts", width).alias("w"), "prediction")
-               .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("acc_score"))
-               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "prediction", "count", "acc_score"))
-    writer = (windows.writeStream.format("parquet").option("path", out_dir)
+    writer = (_daily_windows(log, delay, width).writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return run_query(writer, drain)
+
+
+def _daily_windows(log: DataFrame, delay: str, width: str) -> DataFrame:
+    return (log.withWatermark("request_ts", delay)
+            .dropDuplicatesWithinWatermark()
+            .groupBy(F.window("request_ts", width).alias("w"), "prediction")
+            .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("acc_score"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "prediction", "count", "acc_score"))
+
+
+def run_drift_stream(spark: SparkSession, log: DataFrame, out_root: str, checkpoint: str, delay: str = "3 days", drain: bool = True):
+    """Report how each label shifts from one day to the next as soon as a day is complete.
+
+    A day closes when the watermark passes its end: no request is expected more than ``delay`` late then. Its totals
+    leave Spark's state store once, are compared with the day before's, and the shifts are written below
+    ``drift``. They equal the batch report's for all requests that are no later than that.
+    """
+
+    def process(closed: DataFrame, batch_id: int) -> None:
+        totals = closed.select(F.to_date("window_start").alias("day"), "prediction", "count", "acc_score").persist()
+        try:
+            first = totals.agg(F.min("day")).first()[0]
+            if first is None:
+                return
+            # Days close in order, so the day before lies in the newest earlier part, if it had requests.
+            earlier = [folder for batch, folder in committed_folders(spark, f"{out_root}/days") if batch < batch_id]
+            both = totals.unionByName(spark.read.schema(totals.schema).parquet(earlier[-1])) if earlier else totals
+            shifts = drift_of_totals(both).where(F.col("window_start") >= F.lit(first).cast("timestamp"))
+            shifts.write.mode("overwrite").parquet(f"{out_root}/drift/batch_id={batch_id}")
+            totals.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/days/batch_id={batch_id}")
+        finally:
+            totals.unpersist()
+
+    writer = _daily_windows(log, delay, "1 day").writeStream.outputMode("append").foreachBatch(process)
+    return run_query(writer.option("checkpointLocation", checkpoint), drain)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelwatch.operators.stats import distinct_log, label_totals
 from labelwatch.plans import load, scoring, streams
 from labelwatch.sinks import prediction_log
+from labelwatch.sinks.batches import committed_folders, read_committed
 from labelwatch.sinks.stats_store import StatsStore
 from labelwatch.sinks.topic import publish_messages, stream_messages
 from labelwatch.sources.corpus import ImageCorpus
@@ -226,6 +227,19 @@ def test_native_watermark_windows_match_batch_totals_without_late_rows(spark, wo
     assert got == sorted((d, p, c, s) for (d, p), (c, s) in expected.items())
 
 
+def test_shifts_are_reported_when_a_day_closes(spark, data_dir, work_dir):
+    from labelwatch.operators.monitoring import label_drift
+
+    log = load(spark, f"{data_dir}/odd", "prediction_history")
+    prediction_log.write_in_batch_order(log, f"{work_dir}/log", files=6)
+    monitor.run_drift_stream(spark, prediction_log.stream_log(spark, f"{work_dir}/log", 1000), f"{work_dir}/out", f"{work_dir}/ckpt")
+    drift = read_committed(spark, f"{work_dir}/out/drift")
+    last = drift.agg(F.max("window_start")).first()[0]
+    rows = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.fillna(-9.0).collect())
+    assert rows(drift) == rows(label_drift(log).where(F.col("window_start") <= F.lit(last)))
+    assert len({r.window_start for r in drift.collect()}) > 20 and len(committed_folders(spark, f"{work_dir}/out/days")) > 2
+
+
 def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_dir):
     from labelwatch.operators.models import stand_in_model
     from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
@@ -265,7 +279,6 @@ def test_reports_run_on_the_log_that_the_stream_writes(spark, work_dir):
     """Made-up messages on two days; any stream with the topic's columns can be scored."""
     from labelwatch.operators import monitoring
     from labelwatch.operators.models import stand_in_model
-    from labelwatch.sinks.batches import read_committed
     from labelwatch.streaming.scoring import run_scoring_stream
 
     rows = [(n, f"2026-03-0{1 + n % 2} 10:00:00", v) for n, v in enumerate([b'[1, "/a"]', b'[2, "/b"]', b"oops", b'[3, "/a"]', b"[4]"])]
