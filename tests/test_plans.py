@@ -40,3 +40,19 @@ def test_store_reports_need_no_python(spark, data_dir):
 def test_drift_reports_read_the_log_once(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan") == 1
+
+
+def test_images_stored_for_joins_are_not_shuffled(spark, work_dir):
+    from labelwatch.sources.corpus import save_for_joins
+    from labelwatch.sources.files import fetch_content
+
+    images = spark.createDataFrame([(f"/i/{n}", bytes([n])) for n in range(99)], "path string, content binary")
+    stored = save_for_joins(images, "images_for_joins", f"{work_dir}/images", 7)
+    requests = spark.range(300).selectExpr("id", "concat('/i/', id % 100) as path")
+    fetched = fetch_content(requests.hint("shuffle_merge"), stored)
+    plan = _plan(fetched)
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "_file_path" not in exchanges[0] and "BroadcastHashJoin" not in plan
+    rows = {r.id: (r.content and bytes(r.content), r.error) for r in fetched.collect()}
+    assert rows[5] == (bytes([5]), None) and rows[199] == (None, "Cant read the image.") and len(rows) == 300
+    spark.sql("DROP TABLE images_for_joins")
