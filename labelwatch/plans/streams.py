@@ -27,7 +27,8 @@ from labelwatch.sinks.stats_store import StatsStore
 from labelwatch.sinks.topic import publish_messages, read_messages, stream_messages
 from labelwatch.sources.corpus import ImageCorpus
 from labelwatch.sources.files import visible_files
-from labelwatch.streaming import ingest, monitor
+from labelwatch.sources.ordered import stream_in_order
+from labelwatch.streaming import ingest, late_images, monitor
 from labelwatch.streaming.scoring import Served, StreamInterrupted, by_request, model_store, run_scoring_stream, run_times
 from labelwatch.tables import table_path
 
@@ -159,6 +160,18 @@ def switch_model_midstream(spark: SparkSession, tables_dir: str, at: datetime.da
     return totals[0].unionByName(totals[1])
 
 
+def await_late_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each request once its image has been uploaded, up to seven days later."""
+    work, messages, _, images = _scoring_setup(spark, tables_dir, "late-images")
+    arrived = load(spark, tables_dir, "image_files").select("path", F.col("modification_time").alias("arrived_ts"), F.unix_micros("modification_time").alias("arrived_us"))
+    arrived.repartitionByRange("arrived_us").sortWithinPartitions("arrived_us").write.parquet(f"{work}/arrivals")
+    arrivals = stream_in_order(spark, f"{work}/arrivals", "arrived_us", arrived.schema, rows=100_000)
+    late_images.run_late_image_stream(spark, messages, arrivals, images, stored_model(spark, tables_dir, "classifier_current"),
+                                      f"{work}/requests", f"{work}/checkpoint")
+    return late_images.requests_so_far(spark, f"{work}/requests").select(
+        "topic", "topic_partition", "msg_offset", "path", "wait_s", "prediction", "score")
+
+
 def resume_scoring_after_stop(spark: SparkSession, tables_dir: str, model: ModelSpec | None = None) -> DataFrame:
     """Stop the scoring stream during a store write and after a batch, restart it from
     its checkpoint each time, and report the final totals."""
