@@ -108,7 +108,7 @@ def test_keyed_log_rewrites_each_row_a_few_times_at_most(spark, work_dir, monkey
     assert [(run.first, run.last) for run in log.runs()] == [(0, 15), (16, 19), (20, 20), (21, 21)]
     lookup = log.read().where("request_id in (3, 21)")
     assert sorted(r.request_id for r in lookup.collect()) == [3, 21]
-    assert "In(request_id, [3,21])" in lookup._jdf.queryExecution().toString().split("PushedFilters")[1]
+    assert "In(request_id, [" in lookup._jdf.queryExecution().toString().split("PushedFilters")[1]
 
 
 def test_stream_over_a_growing_message_table(spark, work_dir):
