@@ -28,10 +28,10 @@ _NAME_LINE = r'^target_class_string\s*:\s*"(.*)"$'
 
 def read_label_map_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a label-map file as numbered lines (``line_no`` from 1, in file order)."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    # zipWithIndex keeps file order without collecting lines anywhere.
-    indexed = lines.rdd.zipWithIndex().map(lambda r: (r[1] + 1, r[0][0]))
-    return spark.createDataFrame(indexed, "line_no bigint, line string")
+    # A label map has a few lines per class, so the whole file fits a row.
+    text = F.regexp_replace("value", r"(\r\n|\r|\n)$", "")
+    lines = spark.read.text(path, wholetext=True).where("value != ''").select(F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("at", "line"))
+    return lines.select((F.col("at") + 1).cast("long").alias("line_no"), "line")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFram
             target.compact(batch_id)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        started, read = time.time(), Observation()
+        started, counted = time.time(), Observation()
         decoded = decode_requests(batch_df, keep=("msg_offset", "msg_ts", "value"), with_reason=True)
         decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         if rebalance:
@@ -126,8 +126,8 @@ def run_scoring_stream(spark: SparkSession, messages: DataFrame, files: DataFram
                 F.current_timestamp().alias("scored_ts"), "prediction", "score", "path",
                 "msg_offset", "reason", F.col("value").alias("bad_message"),
                 *(["model_name"] if callable(model) else []))
-            prediction_log.write_batch(log_root, batch_id, scored.observe(read, F.count(F.lit(1)).alias("rows")))
-            _write_run_time(spark, log_root, batch_id, read.get["rows"], started)
+            prediction_log.write_batch(log_root, batch_id, scored.observe(counted, F.count(F.lit(1)).alias("rows")))
+            _write_run_time(spark, log_root, batch_id, counted.get["rows"], started)
             if interrupt and interrupt(batch_id, "log"):
                 raise StreamInterrupted(f"stopped after the log write of batch {batch_id}")
             # The part's schema is the scored plan's, so reading it back starts no
