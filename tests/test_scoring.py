@@ -172,8 +172,6 @@ def test_reading_files_by_path_scores_like_the_corpus_table(spark, work_dir):
 
 def test_model_calls_are_sized_by_bytes(spark):
     """2,000 payloads of 200 KB never reach the model in calls of more than the budget."""
-    import numpy as np
-
     budget = CALL_BYTES
 
     def loader(payload):
@@ -183,8 +181,7 @@ def test_model_calls_are_sized_by_bytes(spark):
         return predict
 
     sizes = F.when(F.col("id") % 500 == 0, 1).otherwise(200_000)
-    images = spark.range(2000).select("id", F.expr("cast(repeat('x', 1) as binary)").alias("one"), sizes.alias("n"))
-    images = images.select("id", F.expr("cast(repeat('x', cast(n as int)) as binary)").alias("content"))
+    images = spark.range(2000).select("id", sizes.alias("n")).select("id", F.expr("cast(repeat('x', cast(n as int)) as binary)").alias("content"))
     scored = score_top1(images, ship_model(spark, ModelSpec(b"by bytes", loader, input_dim=None)))
     assert {r.prediction: r["count"] for r in scored.groupBy("prediction").count().collect()} == {"0": 4, "1": 1996}
 
