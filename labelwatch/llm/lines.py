@@ -113,8 +113,8 @@ def drop_repeated_lines(
 
     Returns all rows and columns with ``text`` replaced, and ``n_lines`` and ``n_dropped`` added
     (columns of these names are replaced). Null and empty texts are one empty line, which
-    stays; a null text stays null. Rows with equal keys count as one document. Rows without a
-    key keep their lines and count for no others. ``key`` is an integer column.
+    stays; a null text stays null. Rows with equal keys count as one document, whether their
+    texts are equal or not. Rows without a key keep their lines and count for no others. ``key`` is an integer column.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "repeated-lines")
@@ -125,13 +125,16 @@ def drop_repeated_lines(
         for part in pieces(parts):
             owner, number, *hashes = line_keys(part.column("text"), min_characters)
             yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(owner)), pa.array(number, pa.int32()), *(pa.array(h.view(np.int64)) for h in hashes)],
-                ["key", "line", *_HASH],
+                [
+                    *(part.column(c).take(pa.array(owner)) for c in ("key", "whole")),
+                    pa.array(number, pa.int32()), *(pa.array(h.view(np.int64)) for h in hashes),
+                ],
+                ["key", "whole", "line", *_HASH],
             )
 
-    keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    keyed.mapInArrow(lines_of, "key long, line int, hash long, check long").withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/lines")
-    lines = spark.read.schema("key long, line int, hash long, check long, batch int").parquet(f"{folder}/lines")
+    keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("whole"), F.col(text).alias("text"))
+    keyed.mapInArrow(lines_of, "key long, whole long, line int, hash long, check long").withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/lines")
+    lines = spark.read.schema("key long, whole long, line int, hash long, check long, batch int").parquet(f"{folder}/lines")
 
     index = LineIndex(spark, folder, min_documents)
     for n in range(len(set(ranges or [])) + 1):
@@ -141,15 +144,14 @@ def drop_repeated_lines(
     dropped = (
         lines.join(settled, _HASH)
         .where("key < keeper")
-        .groupBy("key")
+        .groupBy("key", "whole")  # line numbers hold for one text, and rows may share a key
         .agg(F.collect_set("line").alias("dropped"))
     )
 
     added = ["n_lines", "n_dropped"]
     kept = [c for c in documents.columns if c not in added]
-    rows = documents.select(F.struct(*kept).alias("record"), F.col(key).cast("long").alias("key"))
-    rows = rows.join(dropped, "key", "left").select("record.*", F.col("dropped").alias("_dropped"))
-    return _without_lines(rows, kept, text)
+    rows = documents.select(F.struct(*kept).alias("record"), F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("whole"))
+    return _without_lines(rows.join(dropped, ["key", "whole"], "left"), kept, text)
 
 
 @F.arrow_udf(StringType())
@@ -163,10 +165,11 @@ def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 
 
 def _without_lines(rows: DataFrame, kept: list[str], text: str) -> DataFrame:
-    left = F.coalesce(_without(F.col(text), F.col("_dropped")), F.col(text))
-    breaks = F.length(text) - F.length(F.replace(F.col(text), F.lit("\n")))
+    own = F.col("record").getField
+    left = F.coalesce(_without(own(text), F.col("dropped")), own(text))
+    breaks = F.length(own(text)) - F.length(F.replace(own(text), F.lit("\n")))
     return rows.select(
-        *[left.alias(text) if c == text else F.col(c) for c in kept],
+        *[left.alias(text) if c == text else own(c).alias(c) for c in kept],
         (F.coalesce(breaks, F.lit(0)) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -38,3 +38,12 @@ def test_empty_table_and_null_keys(spark):
     line = "a line that everybody repeats"
     rows = drop_repeated_lines(spark.createDataFrame([(None, line), (1, line), (2, line), (2, line)], schema)).collect()
     assert [r.text for r in rows] == [line] * 4
+
+
+def test_equal_keys_with_different_texts_and_clashing_names(spark):
+    line, other = "a line that everybody repeats", "a line that nobody else has"
+    rows = [(1, f"{line}\n{other}", 7), (1, f"{other} either\n{line}", 8), (2, line, 9), (3, line, 0)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _dropped long"))
+    assert sorted((r._dropped, r.text, r.n_dropped) for r in got.collect()) == [
+        (0, line, 0), (7, other, 1), (8, f"{other} either", 1), (9, "", 1),
+    ]
