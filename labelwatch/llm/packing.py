@@ -75,7 +75,8 @@ def token_pieces(
 
 
 def pack(items: DataFrame, capacity: int = 4096, length: str = "length", order: list[str] = ["doc_id", "piece"]) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to every row; sequences hold at most ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to every row (columns of these names are replaced); sequences
+    hold at most ``capacity``.
 
     Rows need a ``length`` from 1 to ``capacity``; others raise an error. ``order`` names columns
     that tell rows apart; of fully equal rows each gets its own place. The rows are written to the
@@ -84,17 +85,20 @@ def pack(items: DataFrame, capacity: int = 4096, length: str = "length", order:
     checkpoint_root(items.sparkSession)
     items = items.checkpoint()
     salts = F.lit(1 + items.count() // NUMBERED)
-    salted = items.withColumn("_salt", F.pmod(F.xxhash64(*order), salts))
-    counts = salted.groupBy(F.col(length).alias("_length"), "_salt").agg(F.count("*").alias("_rows"))
+    kept = [c for c in items.columns if c not in ("sequence_id", "offset")]
+    salted = items.select(
+        F.struct(*kept).alias("record"), F.col(length).alias("_length"), F.struct(*order).alias("_order"),
+        F.pmod(F.xxhash64(*order), salts).alias("_salt"),
+    )
+    counts = salted.groupBy("_length", "_salt").agg(F.count("*").alias("_rows"))
     lengths = {r[0]: r[1] for r in counts.groupBy("_length").agg(F.sum("_rows")).collect()}  # at most `capacity` rows
     if any(n is None or not 1 <= n <= capacity for n in lengths):
         raise ValueError(f"lengths must be from 1 to {capacity}")
     before = Window.partitionBy("_length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_length", "_salt", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    number = F.row_number().over(Window.partitionBy("_length", "_salt").orderBy(*order)) - 1
+    number = F.row_number().over(Window.partitionBy("_length", "_salt").orderBy("_order")) - 1
     numbered = (
-        salted.withColumn("_length", F.col(length))
-        .withColumn("_number", number)
+        salted.withColumn("_number", number)
         .join(starts, ["_length", "_salt"])
         .withColumn("_number", F.col("_number") + F.col("_start"))
     )
@@ -104,7 +108,7 @@ def pack(items: DataFrame, capacity: int = 4096, length: str = "length", order:
     return (
         numbered.join(F.broadcast(plan), "_length")
         .where("_number >= _low and _number < _high")
-        .select(*items.columns, (F.col("_first") + F.col("_number") - F.col("_low")).alias("sequence_id"), "offset")
+        .select("record.*", (F.col("_first") + F.col("_number") - F.col("_low")).alias("sequence_id"), "offset")
     )
 
 

@@ -60,5 +60,7 @@ def test_empty_table_repeated_rows_and_wrong_lengths(spark):
     assert pack(spark.createDataFrame([], schema)).count() == 0
     same = pack(spark.createDataFrame([(1, 0, 5)] * 4, schema), capacity=10).collect()
     assert len({(r.sequence_id, r.offset) for r in same}) == 4
+    named = pack(spark.createDataFrame([(1, 0, 5, 77, 8)], f"{schema}, offset long, _length long"), capacity=10).collect()
+    assert [(r.offset, r._length) for r in named] == [(0, 8)]
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([(1, 0, 11)], schema), capacity=10)
