@@ -90,7 +90,13 @@ class Matcher:
                 free.append((end - length + 1, end))
             else:
                 at[end - length + 1] = weight  # longer entries at the same place come later
-        return sum(w for start, w in at.items() if not any(a <= start < b for a, b in free))
+        total, covered = 0.0, 0
+        free.sort(reverse=True)
+        for start in sorted(at):
+            while free and free[-1][0] <= start:
+                covered = max(covered, free.pop()[1])
+            total += at[start] if start >= covered else 0.0
+        return total
 
     def score(self, text: str | None) -> float:
         """0 to 1; 0 for texts without an entry, 0.5 at the lexicon's middle."""

@@ -13,6 +13,7 @@ def test_exception_phrases_and_longest_entries():
     assert matcher.weight(fold("the trash can")) == 0
     assert matcher.weight(fold("trash talk, retrash")) == 2
     assert matcher.weight(fold("trashy")) == 5
+    assert matcher.weight(fold("trash trash can trash " * 50_000)) == 200_000  # in linear time
 
 
 def test_learned_lexicon_finds_held_out_documents(spark):
