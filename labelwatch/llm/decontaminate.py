@@ -6,7 +6,7 @@ value decomposition of the parts, computed across the cluster. What of a passage
 space can't make it similar to any part. A passage is a candidate for an item if it has enough of
 the weight of one of its parts, which is the same as a least cosine for the two lengths.
 Candidates are then read: the longest common subsequence of words must cover most of the whole
-item, and if the item has an answer, the text there must contain it.
+item within a stretch of about the item's length, since any long text has common words in some order; and if the item has an answer, the text there must contain it.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ CANDIDATE = 0.5
 #: Parts searched in one pass over the documents. The latent space has a dimension for each, since in a
 #: smaller one some exact copies seem too far away; what is sent to every task stays below about 100 MB.
 PARTS_AT_ONCE = 512
+#: Length of the stretch that must hold an item's words, in lengths of the item: room for inserted words.
+STRETCH = 1.5
 
 
 class Items(NamedTuple):
@@ -136,6 +138,16 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def closest_stretch(item: np.ndarray, passage: np.ndarray, least: float) -> int:
+    """The most words that the item has in common, in order, with a stretch of the passage that is about
+    ``STRETCH`` times as long as the item; 0 if the whole passage has fewer than ``least``."""
+    if common_words(item, passage) < least:
+        return 0
+    step = max(1, len(item) // 8)
+    width = int(STRETCH * len(item)) + step
+    return max(common_words(item, passage[k : k + width]) for k in range(0, max(1, len(passage) - width + step), step))
+
+
 def _contains(passage: np.ndarray, answer: np.ndarray) -> bool:
     n = len(answer)
     return not n or any((passage[k : k + n] == answer).all() for k in np.flatnonzero(passage[: len(passage) - n + 1] == answer[0]))
@@ -177,7 +189,7 @@ def _search(items: Items, weights: np.ndarray, basis: np.ndarray, overlap: float
                         continue
                     read.add((text, n, begin))
                     a, b = max(found.first[text], begin - len(item)), min(found.first[text + 1], begin + 2 * BLOCK + len(item))
-                    share = common_words(item, found.hash[a:b]) / len(item)
+                    share = closest_stretch(item, found.hash[a:b], overlap * len(item)) / len(item)
                     if share >= overlap and share > best.get((text, n), (0,))[0] and _contains(found.hash[a:b], items.answers[n]):
                         best[text, n] = share, int(at - found.first[text])
             texts, numbers = zip(*best) if best else ((), ())
@@ -228,8 +240,8 @@ def find_benchmark_items(
     answer: str | None = None,
     overlap: float = 0.7,
 ) -> DataFrame:
-    """Every document and benchmark item where a passage has at least ``overlap`` of the item's words in
-    their order (and the item's ``answer``, if that column is named).
+    """Every document and benchmark item where a stretch about as long as the item has at least ``overlap``
+    of its words in their order (and the item's ``answer``, if that column is named).
 
     Returns ``key``, ``item``, ``near_word`` (where the passage begins, in words) and ``overlap``. Null
     and empty texts and items match nothing; equal documents and equal items each match. Words

@@ -66,3 +66,11 @@ def test_empty_tables(spark):
     assert find_benchmark_items(docs, none).count() == 0
     some = spark.createDataFrame([(1, "some text")], "item_id long, text string")
     assert find_benchmark_items(docs.limit(0), some).count() == 0
+
+
+def test_scattered_words_are_no_item(spark):
+    item = "who was the first king of france"
+    filler = " while travellers from distant valleys carried lanterns "
+    docs = table(spark, [filler.join(item.split()), f"he asked who was really the first king of france then{filler}"])
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.overlap) for r in found] == [(4, 1.0)]
