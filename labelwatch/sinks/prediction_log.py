@@ -80,8 +80,9 @@ class KeyedLog:
         self._merge_levels()
 
     def _write(self, rows: DataFrame, level: int, first: int, last: int) -> None:
-        ordered = rows.repartitionByRange("request_id").sortWithinPartitions("request_id") if level else rows.coalesce(1).sortWithinPartitions("request_id")
-        ordered.write.mode("overwrite").parquet(f"{self.root}/run-{level}-{first}-{last}")
+        # A new batch stays in the tasks that found its latest rows: one if it is small, many if it is a whole log.
+        dealt = rows.repartitionByRange("request_id") if level else rows
+        dealt.sortWithinPartitions("request_id").write.mode("overwrite").parquet(f"{self.root}/run-{level}-{first}-{last}")
 
     def _merge_levels(self) -> None:
         level = 0

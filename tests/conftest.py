@@ -30,3 +30,12 @@ def spark():
 @pytest.fixture
 def work_dir(spark) -> str:
     return tempfile.mkdtemp(prefix="labelwatch-run-")
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Small shuffle partitions stay apart, as large ones do."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

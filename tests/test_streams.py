@@ -172,8 +172,7 @@ def test_stream_reading_files_from_storage_equals_corpus_table(spark, work_dir):
     import numpy as np
 
     from labelwatch.functions.messages import encode_request
-    from labelwatch.operators.models import stand_in_model
-    from labelwatch.streaming.scoring import run_scoring_stream
+        from labelwatch.streaming.scoring import run_scoring_stream
 
     rng = np.random.default_rng(11)
     files = []
@@ -241,8 +240,7 @@ def test_shifts_are_reported_when_a_day_closes(spark, data_dir, work_dir):
 
 
 def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_dir):
-    from labelwatch.operators.models import stand_in_model
-    from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
+        from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
 
     tables = f"{data_dir}/sf0.001"
     files = load(spark, tables, "image_files")
@@ -278,8 +276,7 @@ def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_
 def test_reports_run_on_the_log_that_the_stream_writes(spark, work_dir):
     """Made-up messages on two days; any stream with the topic's columns can be scored."""
     from labelwatch.operators import monitoring
-    from labelwatch.operators.models import stand_in_model
-    from labelwatch.streaming.scoring import run_scoring_stream
+        from labelwatch.streaming.scoring import run_scoring_stream
 
     rows = [(n, f"2026-03-0{1 + n % 2} 10:00:00", v) for n, v in enumerate([b'[1, "/a"]', b'[2, "/b"]', b"oops", b'[3, "/a"]', b"[4]"])]
     spark.createDataFrame(rows, "offset long, time string, value binary").write.parquet(f"{work_dir}/broker")
@@ -330,3 +327,10 @@ def test_a_new_model_takes_over_the_running_stream(spark, work_dir):
             assert "StreamInterrupted" in str(err)
     counts = {name: {r.prediction: r["count"] for r in model_store(store, name).totals().collect()} for name in ("old", "new")}
     assert counts == {"old": {"0": 22}, "new": {"2": 17, "bad_request": 1}}
+
+
+def test_a_whole_log_is_merged_by_many_tasks(spark, work_dir, unmerged_partitions):
+    log = prediction_log.KeyedLog(spark, f"{work_dir}/keyed")
+    log.merge(0, spark.range(1000).selectExpr("id as request_id", "0L as batch_id", "'1' as prediction", "1.0D as score", "'/x' as path"))
+    assert len(log.read().inputFiles()) > 1
+    assert log.read().count() == 1000
