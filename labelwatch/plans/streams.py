@@ -34,6 +34,8 @@ from labelwatch.tables import table_path
 
 # Intake cap: 150 messages per second over a 15-second trigger.
 MESSAGES_PER_BATCH = 2250
+# Files of a folder that one micro-batch scores at most. They wait already, so fewer and larger micro-batches serve them sooner.
+FILES_PER_BATCH = 100_000
 # The day in which the statistics are folded for compaction (end of 2026-03-15).
 COMPACTION_BATCH = 80639
 TOPIC = "inference-requests"
@@ -136,7 +138,7 @@ def serve_files(spark: SparkSession, requests: DataFrame, model: ModelSpec, time
     messages = requests.select("request_id", encode_request(F.col("request_id"), F.col("path")).alias("value"))
     for _ in range(times):
         publish_messages(messages, f"{work}/topic", TOPIC)
-    run_scoring_stream(spark, stream_messages(spark, f"{work}/topic", MESSAGES_PER_BATCH), None, model, store,
+    run_scoring_stream(spark, stream_messages(spark, f"{work}/topic", FILES_PER_BATCH), None, model, store,
                        f"{work}/log", f"{work}/checkpoint", preview=preview)
     return by_request(spark, f"{work}/log").read(), stats.with_confidence(store.totals())
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from labelwatch.operators.models import stand_in_model
 from labelwatch.operators.stats import distinct_log, label_totals
 from labelwatch.plans import load, scoring, streams
 from labelwatch.sinks import prediction_log
@@ -172,7 +173,8 @@ def test_stream_reading_files_from_storage_equals_corpus_table(spark, work_dir):
     import numpy as np
 
     from labelwatch.functions.messages import encode_request
-        from labelwatch.streaming.scoring import run_scoring_stream
+    from labelwatch.operators.models import stand_in_model
+    from labelwatch.streaming.scoring import run_scoring_stream
 
     rng = np.random.default_rng(11)
     files = []
@@ -240,7 +242,8 @@ def test_shifts_are_reported_when_a_day_closes(spark, data_dir, work_dir):
 
 
 def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_dir):
-        from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
+    from labelwatch.operators.models import stand_in_model
+    from labelwatch.streaming.scoring import StreamInterrupted, run_scoring_stream
 
     tables = f"{data_dir}/sf0.001"
     files = load(spark, tables, "image_files")
@@ -276,7 +279,8 @@ def test_periodic_compaction_keeps_totals_across_restarts(spark, data_dir, work_
 def test_reports_run_on_the_log_that_the_stream_writes(spark, work_dir):
     """Made-up messages on two days; any stream with the topic's columns can be scored."""
     from labelwatch.operators import monitoring
-        from labelwatch.streaming.scoring import run_scoring_stream
+    from labelwatch.operators.models import stand_in_model
+    from labelwatch.streaming.scoring import run_scoring_stream
 
     rows = [(n, f"2026-03-0{1 + n % 2} 10:00:00", v) for n, v in enumerate([b'[1, "/a"]', b'[2, "/b"]', b"oops", b'[3, "/a"]', b"[4]"])]
     spark.createDataFrame(rows, "offset long, time string, value binary").write.parquet(f"{work_dir}/broker")
@@ -334,3 +338,11 @@ def test_a_whole_log_is_merged_by_many_tasks(spark, work_dir, unmerged_partition
     log.merge(0, spark.range(1000).selectExpr("id as request_id", "0L as batch_id", "'1' as prediction", "1.0D as score", "'/x' as path"))
     assert len(log.read().inputFiles()) > 1
     assert log.read().count() == 1000
+
+
+def test_waiting_files_are_served_in_few_micro_batches(spark):
+    batches = []
+    requests = spark.range(1, 2501).selectExpr("id as request_id", "concat('/no/such/file/', id) as path")
+    log, _ = streams.serve_files(spark, requests, stand_in_model(), preview=lambda batch, rows: batches.append(batch))
+    assert log.count() == 2500
+    assert len(batches) == 1
