@@ -17,6 +17,8 @@ from labelwatch.sinks.batches import read_committed
 from labelwatch.sources.ordered import stream_in_order
 from labelwatch.tables import PREDICTION_HISTORY
 
+#: Rows of a log that one micro-batch replays at least: several row groups, so that a cluster reads them at once.
+ROWS_PER_TRIGGER = 8_000_000
 KEYED = "request_id bigint, batch_id bigint, prediction string, score double, path string"
 
 
@@ -107,7 +109,7 @@ def write_in_batch_order(log: DataFrame, folder: str, files: int | None = None)
     rows.repartitionByRange(*([files] if files else []), "batch_id").sortWithinPartitions("batch_id").write.parquet(folder)
 
 
-def stream_log(spark: SparkSession, folder: str, rows_per_trigger: int = 1_000_000) -> DataFrame:
+def stream_log(spark: SparkSession, folder: str, rows_per_trigger: int = ROWS_PER_TRIGGER) -> DataFrame:
     """Replay a log in batch order: each batch falls into one micro-batch, which ends with the first row group
     that reaches ``rows_per_trigger`` rows."""
     return stream_in_order(spark, folder, "batch_id", PREDICTION_HISTORY, rows=rows_per_trigger)
