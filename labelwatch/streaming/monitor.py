@@ -64,7 +64,8 @@ def run_running_totals(log: DataFrame, out_root: str, checkpoint: str, drain: bo
     totals = log.groupBy("prediction").agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("acc_score"))
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+        # Unlike coalesce, this leaves each part of the state to a task of its own and gathers only the totals.
+        batch_df.repartition(1).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(process)
     return run_query(writer.option("checkpointLocation", checkpoint), drain)

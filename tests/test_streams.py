@@ -64,6 +64,18 @@ def test_running_totals_survive_a_restart(spark, data_dir, work_dir):
     assert _sorted(monitor.running_totals(spark, f"{work_dir}/totals")) == _sorted(label_totals(log))
 
 
+def test_running_totals_are_updated_by_many_tasks(spark, work_dir):
+    """Each part of the state has a task of its own; a single one would need the memory of all parts."""
+    log = spark.range(100).selectExpr("id AS request_id", "id AS batch_id", "now() AS request_ts", "now() AS scored_ts",
+                                      "concat('p', id % 20) AS prediction", "0.5D AS score", "'/x' AS path")
+    prediction_log.write_in_batch_order(log, f"{work_dir}/log", files=1)
+    query = monitor.run_running_totals(prediction_log.stream_log(spark, f"{work_dir}/log"), f"{work_dir}/totals", f"{work_dir}/ckpt")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert monitor.running_totals(spark, f"{work_dir}/totals").count() == 20
+
+
 def test_watermark_windows_do_not_depend_on_batch_sizes(spark, data_dir, work_dir):
     tables = f"{data_dir}/sf0.001"
     log = load(spark, tables, "prediction_history")
