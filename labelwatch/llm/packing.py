@@ -29,6 +29,8 @@ from labelwatch.session import checkpoint_root
 LARGE = 1 / 8
 #: Numbers of groups to try. More round less, but round more ways of filling down.
 GROUPS = (24, 64)
+#: Text tokenized at a time; the work arrays take many times its size.
+PIECE_BYTES = 1 << 20
 #: Rows that are numbered together.
 NUMBERED = 500_000
 
@@ -51,9 +53,18 @@ def token_pieces(
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
 
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    return rows.mapInArrow(_cut(definition, capacity, end_id, with_ids), schema + ", ids array<int>" * with_ids).withColumnRenamed("key", key)
+
+
+def _cut(definition: str, capacity: int, end_id: int, with_ids: bool):
+    """For ``mapInArrow``: the rows of ``token_pieces`` for batches of ``key`` and ``text``."""
+    names = ["key", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(definition)
-        for batch in pieces(batches, size=8 << 20):
+        for batch in pieces(batches, size=PIECE_BYTES):
             flat, first = coder.encode(batch.column("text"))
             rows, ids = [], []
             for n, (low, high) in enumerate(zip(first, first[1:])):
@@ -68,10 +79,7 @@ def token_pieces(
                 columns.append(pa.array([x.astype(np.int32) for x in ids], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["key", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    return rows.mapInArrow(run, schema + ", ids array<int>" * with_ids).withColumnRenamed("key", key)
+    return run
 
 
 def pack(items: DataFrame, capacity: int = 4096, length: str = "length", order: list[str] = ["doc_id", "piece"]) -> DataFrame:

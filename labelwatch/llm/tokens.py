@@ -16,8 +16,9 @@ from labelwatch.llm.wordhash import words
 
 #: Stands between words that are encoded together; it gives one id of its own.
 _BETWEEN = "\x01"
-#: Words remembered; beyond this the memory starts anew.
+#: Words remembered, and ids of them all; beyond either the memory starts anew.
 MOST_WORDS = 2_000_000
+MOST_IDS = 16_000_000
 
 
 class WordCoder:
@@ -31,9 +32,9 @@ class WordCoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)  # sorted
-        self.first = np.zeros(0, np.int64)  # where a word's ids begin
-        self.count = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.first = np.zeros(0, np.uint32)  # where a word's ids begin
+        self.count = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.uint8)  # becomes as wide as the largest id needs
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -63,21 +64,21 @@ class WordCoder:
         known[known] = self.hashes[at[known]] == distinct[known]
         if not known.all():
             new = sample[~known]
-            if len(self.hashes) + len(new) > MOST_WORDS and len(self.hashes):
+            if len(self.hashes) and (len(self.hashes) + len(new) > MOST_WORDS or len(self.ids) > MOST_IDS):
                 self._forget()
                 return self.encode(texts)
             data = found.data.tobytes()
             ids, count = self._encode_words([data[a:b] for a, b in zip(found.start[new].tolist(), found.end[new].tolist())])
-            hashes = np.concatenate([self.hashes, distinct[~known]])
-            order = np.argsort(hashes, kind="stable")
-            first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
-            self.hashes, self.first, self.count = hashes[order], first[order], np.concatenate([self.count, count])[order]
-            self.ids = np.concatenate([self.ids, ids])
+            first = len(self.ids) + np.cumsum(count) - count
+            self.hashes = np.insert(self.hashes, at[~known], distinct[~known])
+            self.first = np.insert(self.first, at[~known], first)
+            self.count = np.insert(self.count, at[~known], count)
+            self.ids = np.append(self.ids, ids.astype(np.min_scalar_type(ids.max(initial=0))))
             at = np.searchsorted(self.hashes, distinct)
-        first, count = self.first[at][place], self.count[at][place]
+        first, count = (part[at][place].astype(np.int64) for part in (self.first, self.count))
         before = np.concatenate([[0], np.cumsum(count)])
         flat = self.ids[np.repeat(first - before[:-1], count) + np.arange(before[-1])]
-        return flat, before[found.first]
+        return flat.astype(np.uint32), before[found.first]
 
 
 @functools.lru_cache(maxsize=1)

@@ -1,13 +1,16 @@
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from labelwatch.llm import packing, tokens
 from labelwatch.llm.packing import assemble, pack, plan_sequences, token_pieces
 from tests.llm.corpus import ODD, sentences, table
 
@@ -64,3 +67,32 @@ def test_empty_table_repeated_rows_and_wrong_lengths(spark):
     assert [(r.offset, r._length) for r in named] == [(0, 8)]
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([(1, 0, 11)], schema), capacity=10)
+
+
+def test_tokenizing_takes_little_memory():
+    """The work arrays of a large batch stay well below those of all its words at once."""
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    texts = pa.array([" ".join(f"w{(n * 7 + k) % 5000}" for k in range(1000)) for n in range(1500)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), texts], ["key", "text"])
+    run = packing._cut(definition, 4096, 1, False)
+    list(run([batch.slice(0, 10)]))  # loads the tokenizer
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in run([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows >= 1500
+    assert peak < 6 * texts.nbytes
+
+
+def test_long_words_are_not_remembered_without_end(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_IDS", 5000)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        coder = tokens.WordCoder(file.read())
+    for n in range(20):
+        text = f"{n}-" * 500
+        flat, first = coder.encode(pa.array([text, "one"]))
+        assert flat.tolist() == coder.tokenizer.encode(f"{text} one", add_special_tokens=False).ids
+        assert len(coder.ids) <= 5000 + len(flat)
